@@ -48,10 +48,12 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str
     but computed from one global numbering, so hot groups are spread out.
     """
     numbered = global_row_number(df, [F.col(g) for g in group] + order, "_grn")
-    first = numbered.groupBy(*group).agg(F.min("_grn").alias("_gfirst"))
-    return (numbered.join(first, group)
+    first = numbered.groupBy(*group).agg(F.min("_grn").alias("_gfirst")).select(
+        *[F.col(g).alias(f"_k_{g}") for g in group], "_gfirst")
+    same = [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in group]
+    return (numbered.join(first, same)
             .withColumn(name, (F.col("_grn") - F.col("_gfirst") + 1).cast("int"))
-            .drop("_grn", "_gfirst"))
+            .drop("_grn", "_gfirst", *[f"_k_{g}" for g in group]))
 
 
 def top_k_within(df: DataFrame, group: list[str], order: list[Column], k: int,

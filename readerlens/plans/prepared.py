@@ -54,11 +54,16 @@ class Prepared:
         return cleaning.repair(fixed, self.stats)
 
 
-def run_prepare(spark: SparkSession, input_dir: str, output_dir: str) -> Prepared:
-    """Join, profile, repair and clean the raw export; write every stage."""
+def run_prepare(spark: SparkSession, input_dir: str, output_dir: str,
+                ratings: DataFrame | None = None) -> Prepared:
+    """Join, profile, repair and clean the raw export; write every stage.
+
+    ``ratings`` replaces the folder's ratings_raw, e.g. with a training part.
+    """
     raw = RawTables(spark, input_dir)
     out = Prepared(spark, input_dir, output_dir)
-    cleaning.join_raw(raw.ratings_raw, raw.books_raw, raw.users_raw).write.parquet(out.path("joined"))
+    rating_lines = raw.ratings_raw if ratings is None else ratings
+    cleaning.join_raw(rating_lines, raw.books_raw, raw.users_raw).write.parquet(out.path("joined"))
     joined = out.joined
     cleaning.null_counts(joined).coalesce(1).write.parquet(out.path("null_counts"))
     fixed = cleaning.apply_fixes(joined, raw.book_fixes)
