@@ -126,12 +126,17 @@ def fit_factor_model(rows: DataFrame, n_factors: int = 80, reg: float = 0.04, da
     """mu + b_u + b_i + p_u . q_i: damped biases, then ALS factors on the residuals.
 
     Spark's ALS needs 32-bit ids, so readers and items get dense indexes
-    first; factors are mapped back to the original ids for storage.
+    first (rows that already carry user_idx and item_idx are used as they
+    are, so repeated fits share one index); factors are mapped back to the
+    original ids for storage.
     """
     from pyspark.ml.recommendation import ALS
 
     base = fit_biases(rows, damping)
-    ids = with_dense_ids(rows.select("user_id", "item_id", "rating"))
+    if "user_idx" in rows.columns and "item_idx" in rows.columns:
+        ids = rows.select("user_id", "item_id", "rating", "user_idx", "item_idx")
+    else:
+        ids = with_dense_ids(rows.select("user_id", "item_id", "rating"))
     res = estimate(base, ids, clip=False).withColumn(
         "residual", F.col("rating").cast("double") - F.col("estimate"))
     als = ALS(rank=n_factors, maxIter=max_iter, regParam=reg, userCol="user_idx", itemCol="item_idx",

@@ -196,8 +196,9 @@ def tune_factor_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     the same errors.
     """
     from pyspark.sql.window import Window
-    folds = materialized(spark, data_dir, f"folds_3_{seed}",
-                         lambda: evaluation.kfold(model_ratings(spark, data_dir), MODEL_COLS, 3, seed))
+    from readerlens.plans.neighbors import dense_id_index
+    folds = materialized(spark, data_dir, f"indexed_folds_3_{seed}",
+                         lambda: evaluation.kfold(dense_id_index(spark, data_dir), MODEL_COLS, 3, seed))
     results = []
     for nf in N_FACTORS_GRID:
         for reg in REG_GRID:
@@ -215,7 +216,7 @@ def tune_factor_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
                        F.col("lr").asc())
     ranked = grid.withColumn("rank", F.row_number().over(w).cast("int"))
     best = ranked.where(F.col("rank") == 1).first()
-    fit_and_store(spark, model_ratings(spark, data_dir), best["n_factors"], best["reg"], seed)
+    fit_and_store(spark, folds.drop("fold"), best["n_factors"], best["reg"], seed)
     return ranked
 
 
