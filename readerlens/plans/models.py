@@ -424,3 +424,107 @@ e AS (SELECT p.pair_id, CASE WHEN mu.m IS NULL THEN (SELECT g FROM g)
                              ELSE mu.m + agg.num / agg.den END AS estimate
       FROM pairs p LEFT JOIN agg ON agg.pair_id = p.pair_id LEFT JOIN mean mu ON mu.user_id = p.user_id)
 SELECT pair_id, estimate, CAST(least(10, greatest(1, round_even(estimate, 0))) AS INTEGER) AS predicted FROM e"""
+
+
+# ---------------------------------------------------------------------------
+# k-nearest regression over (user_id, numeric item key).
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("item_key", numeric_key(F.col("item_id")))
+
+
+def _queries(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("qid", F.monotonically_increasing_id()).select(
+        "qid", "user_id", "item_id", "rating", F.col("user_id").alias("q_user"),
+        F.col("item_key").alias("q_key"))
+
+
+def _split_keyed(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    return materialized(spark, data_dir, f"knn_split_{seed}", lambda: _keyed(
+        evaluation.train_test_split(model_ratings(spark, data_dir), MODEL_COLS, 0.2, seed)))
+
+
+def knn_regression(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    from readerlens.operators import knn
+    split = _split_keyed(spark, data_dir, seed)
+    train = split.where(F.col("part") == "train")
+    q = materialized(spark, data_dir, f"knn_test_queries_{seed}",
+                     lambda: _queries(split.where(F.col("part") == "test")))
+    pred = knn.predict(train, q, k)
+    return q.join(pred, "qid").select("user_id", "item_id", "rating", "predicted")
+
+
+def regression_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    from readerlens.operators import knn
+    split = _split_keyed(spark, data_dir, seed)
+    train = split.where(F.col("part") == "train")
+    out = None
+    for part in ("train", "test"):
+        q = materialized(spark, data_dir, f"knn_{part}_queries_{seed}",
+                         lambda p=part: _queries(split.where(F.col("part") == p)))
+        s = q.join(knn.predict(train, q, k), "qid")
+        e = s.agg(F.count(F.lit(1)).cast("bigint").alias("n"),
+                  F.avg((F.col("predicted") - F.col("rating")) ** 2).alias("mse"),
+                  F.var_pop("rating").alias("_v"))
+        e = e.select(F.lit(part).alias("part"), "n", "mse",
+                     F.when(F.col("_v") > 0, F.lit(1.0) - F.col("mse") / F.col("_v")).alias("r2"))
+        out = e if out is None else out.unionByName(e)
+    return out
+
+
+def knn_grid_search(spark: SparkSession, data_dir: str, k_min: int = 5, k_max: int = 29,
+                    n_folds: int = 5, seed: int = SEED) -> DataFrame:
+    """Mean 5-fold R^2 for every k; the k_max nearest are found once per fold and
+    every smaller k reads a prefix of them."""
+    from pyspark.sql.window import Window
+    from readerlens.operators import knn
+    train = _split_keyed(spark, data_dir, seed).where(F.col("part") == "train").drop("part")
+    folds = materialized(spark, data_dir, f"knn_folds_{seed}",
+                         lambda: evaluation.kfold(train, MODEL_COLS, n_folds, seed))
+    per_fold = None
+    for f in range(n_folds):
+        q = _queries(folds.where(F.col("fold") == f))
+        nb = knn.nearest(folds.where(F.col("fold") != f), q, k_max)
+        w = Window.partitionBy("qid").orderBy("nbr").rowsBetween(Window.unboundedPreceding, 0)
+        run = nb.withColumn("pred", F.avg("rating").over(w)).where(F.col("nbr") >= k_min)
+        s = run.join(q.select("qid", F.col("rating").alias("truth")), "qid")
+        var = scalar_row(q.agg(F.var_pop("rating").alias("v")))["v"]
+        r = s.groupBy(F.col("nbr").alias("k")).agg(F.avg((F.col("pred") - F.col("truth")) ** 2).alias("mse"))
+        r = r.select("k", F.lit(f).alias("fold"), (F.lit(1.0) - F.try_divide(F.col("mse"), F.lit(var))).alias("r2"))
+        per_fold = r if per_fold is None else per_fold.unionByName(r)
+    g = per_fold.groupBy("k").agg(F.avg("r2").alias("mean_r2"))
+    w = Window.orderBy(F.col("mean_r2").desc(), F.col("k").asc())
+    return g.select(F.col("k").cast("int"), "mean_r2", F.row_number().over(w).cast("int").alias("rank"))
+
+
+KNN_SPLIT_CTE = BIAS_CTE + f""",
+sp AS (SELECT user_id, item_id, rating,
+              CASE WHEN regexp_full_match(regexp_replace(item_id, '[A-Za-z]', '', 'g'), '[0-9]+')
+                   THEN TRY_CAST(regexp_replace(item_id, '[A-Za-z]', '', 'g') AS BIGINT) END AS item_key,
+              CASE WHEN {_POS} <= floor(0.2 * (SELECT count(*) FROM mr) + 0.5) THEN 'test' ELSE 'train' END
+                AS part FROM mr),
+tr AS (SELECT * FROM sp WHERE part = 'train'),
+te AS (SELECT *, row_number() OVER () AS qid FROM sp WHERE part = 'test')"""
+
+KNN_REGRESSION_SQL = f"""WITH {KNN_SPLIT_CTE},
+nb AS (SELECT te.qid, tr.rating AS r, row_number() OVER (
+         PARTITION BY te.qid ORDER BY CAST(te.user_id - tr.user_id AS HUGEINT) * CAST(te.user_id - tr.user_id AS HUGEINT)
+         + CAST(te.item_key - tr.item_key AS HUGEINT) * CAST(te.item_key - tr.item_key AS HUGEINT),
+         tr.user_id, tr.item_key, tr.rating) AS nbr
+       FROM te CROSS JOIN tr)
+SELECT te.user_id, te.item_id, te.rating, avg(nb.r) AS predicted FROM te JOIN nb ON nb.qid = te.qid
+WHERE nb.nbr <= 5 GROUP BY te.qid, te.user_id, te.item_id, te.rating"""
+
+REGRESSION_SCORES_SQL = f"""WITH {KNN_SPLIT_CTE},
+q AS (SELECT 'test' AS part, * FROM te
+      UNION ALL SELECT 'train', *, row_number() OVER () + 1000000000 AS qid FROM tr),
+nb AS (SELECT q.part, q.qid, q.rating AS truth, t.rating AS r, row_number() OVER (
+         PARTITION BY q.part, q.qid ORDER BY
+           CAST(q.user_id - t.user_id AS HUGEINT) * CAST(q.user_id - t.user_id AS HUGEINT)
+           + CAST(q.item_key - t.item_key AS HUGEINT) * CAST(q.item_key - t.item_key AS HUGEINT),
+           t.user_id, t.item_key, t.rating) AS nbr
+       FROM q CROSS JOIN tr t),
+p AS (SELECT part, qid, any_value(truth) AS truth, avg(r) AS pred FROM nb WHERE nbr <= 5 GROUP BY part, qid)
+SELECT part, count(*) AS n, avg((pred - truth) * (pred - truth)) AS mse,
+       CASE WHEN var_pop(truth) > 0 THEN 1 - avg((pred - truth) * (pred - truth)) / var_pop(truth) END AS r2
+FROM p GROUP BY part"""

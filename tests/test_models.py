@@ -104,3 +104,17 @@ def test_reading_list_and_top_unseen(spark):
 def test_holdout_accuracy_beats_baseline(spark):
     r = jobs.evaluate_holdout_accuracy(spark, sf_dir("sf0.01")).first()
     assert 0 <= r["accuracy_1"] <= 1 and r["accuracy_1"] >= r["baseline_accuracy_1"]
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_knn_regression_matches_brute_force(spark, sf):
+    d = sf_dir(sf)
+    assert_same_rows(jobs.knn_regression(spark, d), duck(d), jobs.KNN_REGRESSION_SQL)
+    assert_same_rows(jobs.regression_scores(spark, d), duck(d), jobs.REGRESSION_SCORES_SQL)
+
+
+def test_knn_grid_search_shape(spark):
+    g = jobs.knn_grid_search(spark, sf_dir("sf0.01")).orderBy("rank").collect()
+    assert [r["rank"] for r in g] == list(range(1, 26))
+    assert sorted(r["k"] for r in g) == list(range(5, 30))
+    assert all(g[i]["mean_r2"] >= g[i + 1]["mean_r2"] for i in range(24))
