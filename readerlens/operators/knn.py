@@ -31,44 +31,53 @@ def _sq_dist() -> F.Column:
     return du * du + dk * dk
 
 
-def _candidates(train_users: DataFrame, train_rows: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+def _candidates(train_users: DataFrame, train_rows: DataFrame, probes: DataFrame, k: int,
+                g: list[str]) -> DataFrame:
     """Rows of the 2k users around each probe's user in the probe's target item.
 
-    probes: qid, q_user, q_key, item_key (the item searched).
+    probes: qid, q_user, q_key, item_key (the item searched) and the group
+    columns ``g`` naming the training set searched.
     """
-    train_side = train_users.select("item_key", "user_id", F.lit(0).alias("_probe"),
+    lists = g + ["item_key"]
+    train_side = train_users.select(*lists, "user_id", F.lit(0).alias("_probe"),
                                     F.lit(None).cast("bigint").alias("qid"))
-    probe_side = probes.select("item_key", F.col("q_user").alias("user_id"), F.lit(1).alias("_probe"), "qid")
-    union = rank_within(train_side.unionByName(probe_side), ["item_key"],
+    probe_side = probes.select(*lists, F.col("q_user").alias("user_id"), F.lit(1).alias("_probe"), "qid")
+    union = rank_within(train_side.unionByName(probe_side), lists,
                         [F.col("user_id").asc(), F.col("_probe").asc(), F.col("qid").asc()], "_ru")
-    pr = rank_within(probes.select("qid", "item_key", "q_user"), ["item_key"],
+    pr = rank_within(probes.select("qid", *lists, "q_user"), lists,
                      [F.col("q_user").asc(), F.col("qid").asc()], "_rp")
-    ins = (union.where(F.col("_probe") == 1).select("qid", "item_key", "_ru")
-           .join(pr.select("qid", "item_key", "_rp"), ["qid", "item_key"])
-           .select("qid", "item_key", (F.col("_ru") - F.col("_rp")).alias("_ins")))
-    window = ins.select("qid", "item_key", F.explode(F.sequence(
+    ins = (union.where(F.col("_probe") == 1).select("qid", *lists, "_ru")
+           .join(pr.select("qid", *lists, "_rp"), ["qid", *lists])
+           .select("qid", *lists, (F.col("_ru") - F.col("_rp")).alias("_ins")))
+    window = ins.select("qid", *lists, F.explode(F.sequence(
         F.greatest(F.lit(1), F.col("_ins") - k + 1).cast("bigint"),
         (F.col("_ins") + k).cast("bigint"))).alias("pos"))
-    users = window.join(train_users.select("item_key", "pos", "user_id"), ["item_key", "pos"])
-    rows = users.join(train_rows, ["item_key", "user_id"])
-    return rows.join(probes.select("qid", "item_key", "q_user", "q_key"), ["qid", "item_key"])
+    users = window.join(train_users.select(*lists, "pos", "user_id"), [*lists, "pos"])
+    rows = users.join(train_rows, [*lists, "user_id"])
+    return rows.join(probes.select("qid", *lists, "q_user", "q_key"), ["qid", *lists])
 
 
-def nearest(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def nearest(train: DataFrame, queries: DataFrame, k: int, group: str | None = None) -> DataFrame:
     """For each query (qid, q_user, q_key): its k nearest train rows
-    (user_id, item_key, rating) with ``nbr`` = 1..k and squared distance ``d2``."""
-    train = train.select("user_id", "item_key", "rating")
+    (user_id, item_key, rating) with ``nbr`` = 1..k and squared distance ``d2``.
+
+    With ``group``, train rows and queries carry that column and each query
+    searches only the train rows of its own group, so several training sets
+    (e.g. the folds of a cross-validation) are searched in one pass.
+    """
+    g = [group] if group else []
+    train = train.select(*g, "user_id", "item_key", "rating")
     # At most k rows of one (item, user) can be among any query's neighbors.
-    rows = top_k_within(train, ["item_key", "user_id"], [F.col("rating").asc()], k, "_r").drop("_r")
-    users = rank_within(train.select("item_key", "user_id").distinct(), ["item_key"],
+    rows = top_k_within(train, [*g, "item_key", "user_id"], [F.col("rating").asc()], k, "_r").drop("_r")
+    users = rank_within(train.select(*g, "item_key", "user_id").distinct(), [*g, "item_key"],
                         [F.col("user_id").asc()], "pos").withColumn("pos", F.col("pos").cast("bigint"))
-    q = queries.select("qid", "q_user", "q_key")
+    q = queries.select("qid", *g, "q_user", "q_key")
     order = [F.col("d2").asc(), F.col("user_id").asc(), F.col("item_key").asc(), F.col("rating").asc()]
 
-    own = _candidates(users, rows, q.withColumn("item_key", F.col("q_key")), k).withColumn("d2", _sq_dist())
+    own = _candidates(users, rows, q.withColumn("item_key", F.col("q_key")), k, g).withColumn("d2", _sq_dist())
     bound = top_k_within(own, ["qid"], order, k, "nbr").groupBy("qid").agg(
         F.max("d2").alias("r2"), F.count(F.lit(1)).alias("n"))
-    items = train.select("item_key").distinct()
+    items = train.select(*g, "item_key").distinct()
     q = q.join(bound, "qid", "left")
     width_row = scalar_row(q.where(F.col("n") >= k).agg(F.max(F.sqrt(F.col("r2").cast("double")))
                                                          .alias("w")))
@@ -82,15 +91,15 @@ def nearest(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     bucket = lambda c: F.floor(F.col(c).cast("double") / F.lit(width)).cast("bigint")
     qb = q.withColumn("_b", F.explode(F.array(bucket("q_key") - 1, bucket("q_key"), bucket("q_key") + 1)))
     ib = items.withColumn("_b", bucket("item_key"))
-    near = (qb.join(ib, "_b").where(F.abs(F.col("item_key").cast("double") - F.col("q_key").cast("double"))
-                                    <= F.col("_reach"))
-            .select("qid", "q_user", "q_key", "item_key").distinct())
-    cand = _candidates(users, rows, near, k).withColumn("d2", _sq_dist())
+    near = (qb.join(ib, [*g, "_b"]).where(
+        F.abs(F.col("item_key").cast("double") - F.col("q_key").cast("double")) <= F.col("_reach"))
+            .select("qid", *g, "q_user", "q_key", "item_key").distinct())
+    cand = _candidates(users, rows, near, k, g).withColumn("d2", _sq_dist())
     return top_k_within(cand, ["qid"], order, k, "nbr").select(
         "qid", "nbr", "user_id", "item_key", "rating", "d2")
 
 
-def predict(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def predict(train: DataFrame, queries: DataFrame, k: int, group: str | None = None) -> DataFrame:
     """qid, predicted: mean rating of the k nearest training rows."""
-    nb = nearest(train, queries, k)
+    nb = nearest(train, queries, k, group)
     return nb.groupBy("qid").agg(F.avg("rating").alias("predicted"))

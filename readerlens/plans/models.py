@@ -188,28 +188,39 @@ LR_GRID = [0.001, 0.005, 0.01]
 REG_GRID = [0.01, 0.02, 0.04]
 
 
-def tune_factor_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def tune_factor_model(spark: SparkSession, data_dir: str, seed: int = SEED, parallelism: int = 4
+                      ) -> DataFrame:
     """3-fold cross-validated RMSE for each setting; refit and store the best.
 
     The factors are fitted by alternating least squares, which has no
     learning rate: settings that differ only in it share one fit and report
-    the same errors.
+    the same errors. Independent (setting, fold) fits are submitted from
+    ``parallelism`` threads, so their Spark jobs share the cluster.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.sql.window import Window
     from readerlens.plans.neighbors import dense_id_index
     folds = materialized(spark, data_dir, f"indexed_folds_3_{seed}",
                          lambda: evaluation.kfold(dense_id_index(spark, data_dir), MODEL_COLS, 3, seed))
+
+    def score(task):
+        nf, reg, f = task
+        m = models.fit_factor_model(folds.where(F.col("fold") != f), nf, reg, seed=seed)
+        e = errors(estimate(m, folds.where(F.col("fold") == f))).first()
+        return task, e["rmse"], e["mae"]
+
+    tasks = [(nf, reg, f) for nf in N_FACTORS_GRID for reg in REG_GRID for f in range(3)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        done = list(pool.map(score, tasks))
     results = []
     for nf in N_FACTORS_GRID:
         for reg in REG_GRID:
-            rm, ma = [], []
-            for f in range(3):
-                m = models.fit_factor_model(folds.where(F.col("fold") != f), nf, reg, seed=seed)
-                e = errors(estimate(m, folds.where(F.col("fold") == f))).first()
-                rm.append(e["rmse"])
-                ma.append(e["mae"])
+            mine = [(r, a) for (t, r, a) in done if t[0] == nf and t[1] == reg]
+            rm = sum(r for r, _ in mine) / len(mine)
+            ma = sum(a for _, a in mine) / len(mine)
             for lr in LR_GRID:
-                results.append((nf, lr, reg, sum(rm) / 3, sum(ma) / 3))
+                results.append((nf, lr, reg, rm, ma))
     grid = spark.createDataFrame(results, "n_factors int, lr double, reg double, "
                                           "mean_rmse double, mean_mae double")
     w = Window.orderBy(F.col("mean_rmse").asc(), F.col("n_factors").asc(), F.col("reg").asc(),
@@ -481,17 +492,22 @@ def knn_grid_search(spark: SparkSession, data_dir: str, k_min: int = 5, k_max: i
     train = _split_keyed(spark, data_dir, seed).where(F.col("part") == "train").drop("part")
     folds = materialized(spark, data_dir, f"knn_folds_{seed}",
                          lambda: evaluation.kfold(train, MODEL_COLS, n_folds, seed))
-    per_fold = None
-    for f in range(n_folds):
-        q = _queries(folds.where(F.col("fold") == f))
-        nb = knn.nearest(folds.where(F.col("fold") != f), q, k_max)
-        w = Window.partitionBy("qid").orderBy("nbr").rowsBetween(Window.unboundedPreceding, 0)
-        run = nb.withColumn("pred", F.avg("rating").over(w)).where(F.col("nbr") >= k_min)
-        s = run.join(q.select("qid", F.col("rating").alias("truth")), "qid")
-        var = scalar_row(q.agg(F.var_pop("rating").alias("v")))["v"]
-        r = s.groupBy(F.col("nbr").alias("k")).agg(F.avg((F.col("pred") - F.col("truth")) ** 2).alias("mse"))
-        r = r.select("k", F.lit(f).alias("fold"), (F.lit(1.0) - F.try_divide(F.col("mse"), F.lit(var))).alias("r2"))
-        per_fold = r if per_fold is None else per_fold.unionByName(r)
+    # Each row trains every fold but its own: one copy per other fold, all
+    # folds searched in one pass.
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(n_folds - 1)), F.col("fold"))
+    train_all = folds.withColumn("grp", F.explode(others))
+    q = folds.withColumn("qid", F.monotonically_increasing_id()).select(
+        "qid", "fold", "rating", F.col("fold").alias("grp"), F.col("user_id").alias("q_user"),
+        F.col("item_key").alias("q_key"))
+    nb = knn.nearest(train_all, q, k_max, group="grp")
+    w = Window.partitionBy("qid").orderBy("nbr").rowsBetween(Window.unboundedPreceding, 0)
+    run = nb.withColumn("pred", F.avg("rating").over(w)).where(F.col("nbr") >= k_min)
+    s = run.join(q.select("qid", "fold", F.col("rating").alias("truth")), "qid")
+    var = folds.groupBy("fold").agg(F.var_pop("rating").alias("v"))
+    per_fold = (s.groupBy("fold", F.col("nbr").alias("k"))
+                .agg(F.avg((F.col("pred") - F.col("truth")) ** 2).alias("mse"))
+                .join(var, "fold")
+                .select("k", "fold", (F.lit(1.0) - F.try_divide(F.col("mse"), F.col("v"))).alias("r2")))
     g = per_fold.groupBy("k").agg(F.avg("r2").alias("mean_r2"))
     w = Window.orderBy(F.col("mean_r2").desc(), F.col("k").asc())
     return g.select(F.col("k").cast("int"), "mean_r2", F.row_number().over(w).cast("int").alias("rank"))
@@ -528,3 +544,23 @@ p AS (SELECT part, qid, any_value(truth) AS truth, avg(r) AS pred FROM nb WHERE
 SELECT part, count(*) AS n, avg((pred - truth) * (pred - truth)) AS mse,
        CASE WHEN var_pop(truth) > 0 THEN 1 - avg((pred - truth) * (pred - truth)) / var_pop(truth) END AS r2
 FROM p GROUP BY part"""
+
+KNN_GRID_SQL = f"""WITH {KNN_SPLIT_CTE},
+f AS (SELECT *, CAST(floor((row_number() OVER (ORDER BY {hash_sql(SEED, MODEL_COLS)}, user_id, item_id, rating)
+                  - 1) * 5 / (SELECT count(*) FROM tr)) AS INTEGER) AS fold FROM tr),
+q AS (SELECT *, row_number() OVER () AS qid FROM f),
+nb AS (SELECT q.qid, q.fold, q.rating AS truth, t.rating AS r, row_number() OVER (
+         PARTITION BY q.qid ORDER BY
+           CAST(q.user_id - t.user_id AS HUGEINT) * CAST(q.user_id - t.user_id AS HUGEINT)
+           + CAST(q.item_key - t.item_key AS HUGEINT) * CAST(q.item_key - t.item_key AS HUGEINT),
+           t.user_id, t.item_key, t.rating) AS nbr
+       FROM q JOIN f t ON t.fold <> q.fold),
+run AS (SELECT qid, fold, truth, nbr AS k,
+               avg(r) OVER (PARTITION BY qid ORDER BY nbr ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p
+        FROM nb WHERE nbr <= 29),
+v AS (SELECT fold, var_pop(rating) AS v FROM f GROUP BY fold),
+m AS (SELECT run.fold, k, 1 - avg((p - truth) * (p - truth)) / any_value(v.v) AS r2
+      FROM run JOIN v ON v.fold = run.fold WHERE k >= 5 GROUP BY run.fold, k),
+g AS (SELECT k, avg(r2) AS mean_r2 FROM m GROUP BY k)
+SELECT CAST(k AS INTEGER) AS k, mean_r2, CAST(row_number() OVER (ORDER BY mean_r2 DESC, k) AS INTEGER) AS rank
+FROM g"""

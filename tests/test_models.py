@@ -113,6 +113,11 @@ def test_knn_regression_matches_brute_force(spark, sf):
     assert_same_rows(jobs.regression_scores(spark, d), duck(d), jobs.REGRESSION_SCORES_SQL)
 
 
+def test_knn_grid_search_matches_brute_force(spark):
+    d = sf_dir("sf0.01")
+    assert_same_rows(jobs.knn_grid_search(spark, d), duck(d), jobs.KNN_GRID_SQL)
+
+
 def test_knn_grid_search_shape(spark):
     g = jobs.knn_grid_search(spark, sf_dir("sf0.01")).orderBy("rank").collect()
     assert [r["rank"] for r in g] == list(range(1, 26))
