@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from readerlens.operators.common import scalar_row
-from readerlens.operators.ranking import top_k_within
+from readerlens.operators.ranking import global_row_number, top_k_within
 
 
 def table_shape(df: DataFrame, table_name: str) -> DataFrame:
@@ -27,29 +27,49 @@ def table_shape(df: DataFrame, table_name: str) -> DataFrame:
                        F.col("non_null").cast("bigint"), F.col("__rows").cast("bigint").alias("rows"))
 
 
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
+    """Linear-interpolated quantiles at positions p * (n - 1) of the sorted values.
+
+    The values are numbered by a distributed global sort; only the two rows
+    around each position reach the driver, so no task holds all values.
+    """
+    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    n = vals.count()
+    if n == 0:
+        return [None for _ in probs]
+    wanted = set()
+    for p in probs:
+        h = p * (n - 1)
+        wanted.update({int(math.floor(h)) + 1, int(math.ceil(h)) + 1})
+    numbered = global_row_number(vals, [F.col("v").asc()], "rn")
+    at = {r["rn"]: r["v"] for r in numbered.where(F.col("rn").isin(sorted(wanted))).collect()}
+    out = []
+    for p in probs:
+        h = p * (n - 1)
+        lo, hi = at[int(math.floor(h)) + 1], at[int(math.ceil(h)) + 1]
+        out.append(lo + (h - math.floor(h)) * (hi - lo))
+    return out
+
+
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample std, min, exact linear quartiles and max, bround to 2."""
+    spark = df.sparkSession
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
                  F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
                  F.max(x).alias(f"{c}__max")]
-    row = df.agg(*aggs)
-    parts = []
+    row = df.agg(*aggs).first()
+    rows = []
     for c in cols:
-        q = F.col(f"{c}__q")
-        parts.append(row.select(
-            F.lit(c).alias("column_name"), F.col(f"{c}__count").cast("bigint").alias("count"),
-            *[F.bround(e, 2).alias(n) for n, e in [
-                ("mean", F.col(f"{c}__mean")), ("std", F.col(f"{c}__std")),
-                ("min", F.col(f"{c}__min")), ("q25", F.get(q, 0)), ("q50", F.get(q, 1)),
-                ("q75", F.get(q, 2)), ("max", F.col(f"{c}__max"))]]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        q = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+        rows.append((c, int(row[f"{c}__count"]), row[f"{c}__mean"], row[f"{c}__std"], row[f"{c}__min"],
+                     q[0], q[1], q[2], row[f"{c}__max"]))
+    stats = spark.createDataFrame(rows, "column_name string, count bigint, mean double, std double, "
+                                        "min double, q25 double, q50 double, q75 double, max double")
+    return stats.select("column_name", "count", *[F.bround(n, 2).alias(n) for n in
+                                                   ("mean", "std", "min", "q25", "q50", "q75", "max")])
 
 
 def distinct_values(df: DataFrame, column: str, label: str) -> DataFrame:
