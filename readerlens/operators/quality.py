@@ -14,9 +14,8 @@ def _flags(df: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
     return df.join(known_books, "isbn", "left").join(known_users, "user_id", "left")
 
 
-def quarantine_ratings(ratings: DataFrame, books: DataFrame, users: DataFrame
-                       ) -> tuple[DataFrame, DataFrame]:
-    """Split rating lines into (accepted, quarantined-with-reason).
+def quarantine_lines(ratings: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
+    """Every rating line with ``reason``: null when accepted, else why it is quarantined.
 
     Reasons, first that applies: null_rating, bad_rating, bad_isbn,
     unknown_book, unknown_user, conflict, repeated. Of k identical otherwise
@@ -42,9 +41,15 @@ def quarantine_ratings(ratings: DataFrame, books: DataFrame, users: DataFrame
     resolved = staged.join(first, keys, "left").withColumn(
         "reason", F.when(F.col("reason").isNull() & (F.col("_rid") != F.col("_first")), "repeated")
         .otherwise(F.col("reason")))
-    accepted = resolved.where(F.col("reason").isNull()).select(*keys)
-    quarantined = resolved.where(F.col("reason").isNotNull()).select(*keys, "reason")
-    return accepted, quarantined
+    return resolved.select(*keys, "reason")
+
+
+def quarantine_ratings(ratings: DataFrame, books: DataFrame, users: DataFrame
+                       ) -> tuple[DataFrame, DataFrame]:
+    """Split rating lines into (accepted, quarantined-with-reason)."""
+    lines = quarantine_lines(ratings, books, users)
+    return (lines.where(F.col("reason").isNull()).drop("reason"),
+            lines.where(F.col("reason").isNotNull()))
 
 
 def validate_pairs(pairs: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
