@@ -231,26 +231,13 @@ def tune_factor_model(spark: SparkSession, data_dir: str, seed: int = SEED, para
     return ranked
 
 
-def factor_top_n_unseen(spark: SparkSession, data_dir: str, n: int = 10, n_blocks: int = 16
-                        ) -> DataFrame:
-    """Top-n unrated model items per user by the factor model fitted on all ratings.
-
-    Every (user, item) estimate is needed for an exact top-n; items are split
-    into blocks and users are replicated once per block, so each task scores
-    one user slice against one item block, and the per-user top-n is reduced
-    with a partial window limit before the final shuffle.
-    """
+def factor_top_n_unseen(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Top-n unrated model items per user by the factor model fitted on all
+    model ratings, scored block by block (see operators.topn)."""
+    from readerlens.operators.topn import top_n_unseen
     rows = model_ratings(spark, data_dir)
-    path = fit_and_store(spark, rows)
-    m = RatingModel.load(spark, path)
-    items = m.items.select("item_id").withColumn("_blk", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)))
-    users = m.users.select("user_id").withColumn(
-        "_blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    cand = users.join(items, "_blk").drop("_blk").join(
-        rows.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
-    s = estimate(m, cand)
-    t = top_k_within(s, ["user_id"], [F.col("estimate").desc(), F.col("item_id").asc()], n)
-    return t.select("user_id", F.col("rank").cast("int"), "item_id", "estimate")
+    m = RatingModel.load(spark, fit_and_store(spark, rows))
+    return top_n_unseen(m, rows, n)
 
 
 def compare_models(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

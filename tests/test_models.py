@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same_rows, duck, sf_dir
+from conftest import assert_same_rows, duck, rows_of_spark, sf_dir
 from pyspark.sql import functions as F
 
 from readerlens.plans import models as jobs
@@ -123,3 +123,19 @@ def test_knn_grid_search_shape(spark):
     assert [r["rank"] for r in g] == list(range(1, 26))
     assert sorted(r["k"] for r in g) == list(range(5, 30))
     assert all(g[i]["mean_r2"] >= g[i + 1]["mean_r2"] for i in range(24))
+
+
+def test_block_top_n_equals_row_scoring(spark):
+    from readerlens.operators.models import RatingModel, estimate
+    from readerlens.operators.ranking import top_k_within
+    from readerlens.operators.topn import top_n_unseen
+
+    d = sf_dir("sf0.01")
+    rows = jobs.model_ratings(spark, d)
+    m = RatingModel.load(spark, jobs.fit_and_store(spark, rows))
+    got = top_n_unseen(m, rows, 10, user_blocks=3, item_blocks=2)
+    cand = m.users.select("user_id").crossJoin(m.items.select("item_id")).join(
+        rows.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
+    want = top_k_within(estimate(m, cand), ["user_id"], [F.col("estimate").desc(), F.col("item_id").asc()], 10)
+    assert rows_of_spark(got, 6) == rows_of_spark(
+        want.select("user_id", F.col("rank").cast("int"), "item_id", "estimate"), 6)
