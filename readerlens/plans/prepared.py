@@ -106,3 +106,22 @@ def materialized(spark: SparkSession, input_dir: str, name: str, build) -> DataF
             _DERIVED[key] = path
     return spark.read.parquet(path)
 
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m readerlens.plans.prepared INPUT_DIR OUTPUT_DIR``."""
+    import argparse
+
+    from readerlens.session import build_session
+    ap = argparse.ArgumentParser(description="Join, repair and clean a rating export.")
+    ap.add_argument("input_dir", help="folder holding books_raw, ratings_raw, users_raw, book_fixes")
+    ap.add_argument("output_dir", help="new folder for joined, null_counts, repair_stats, cleaned")
+    ap.add_argument("--master", default=None, help="Spark master; omit to use the launcher's")
+    args = ap.parse_args(argv)
+    spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
+    out = run_prepare(spark, args.input_dir, args.output_dir)
+    out.null_counts.show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
