@@ -309,3 +309,32 @@ TOP_RATER_SQL = f"""WITH {REPAIRED_ROWS_CTE}
 SELECT item_id, user_id, rating FROM (
   SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY rating DESC, user_id) AS k
   FROM cleaned) WHERE k = 1"""
+
+
+def similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every popular item, the k items with the highest cosine over
+    readers' cell ratings (absent cells 0), positive similarities only, ties
+    by smaller item_id: the "readers of this also rated" list.
+
+    The reader-pair machinery is reused with the roles swapped, so a reader
+    who rated very many items is split into chunks like a popular item.
+    """
+    c = matrix.cells(popular(spark, data_dir)).select(
+        F.col("item_id").alias("user_id"), F.col("user_id").cast("string").alias("item_id"), "rating")
+    sims = similarity.both_directions(similarity.cosine(c, "rating")).where(F.col("sim") > 0)
+    ranked = top_k_within(sims, ["user_id"], [F.col("sim").desc(), F.col("other_id").asc()], k)
+    return ranked.select(F.col("user_id").alias("item_id"), F.col("rank").cast("int"),
+                         F.col("other_id").alias("similar_item_id"), "sim")
+
+
+SIMILAR_ITEMS_SQL = f"""WITH {POPULAR_CTE},
+ic AS (SELECT item_id, user_id, rating FROM cells),
+inrm AS (SELECT item_id, sqrt(sum(rating * rating)) AS n FROM ic GROUP BY item_id),
+isim AS (SELECT a.item_id AS a, b.item_id AS b,
+                round(sum(a.rating * b.rating) / (max(na.n) * max(nb.n)), 9) AS sim
+         FROM ic a JOIN ic b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+         JOIN inrm na ON na.item_id = a.item_id JOIN inrm nb ON nb.item_id = b.item_id
+         GROUP BY a.item_id, b.item_id)
+SELECT a AS item_id, CAST(rank AS INTEGER) AS rank, b AS similar_item_id, sim FROM (
+  SELECT *, row_number() OVER (PARTITION BY a ORDER BY sim DESC, b) AS rank FROM isim WHERE sim > 0)
+WHERE rank <= 10"""

@@ -21,6 +21,7 @@ CASES = [
     ("cold_start_recommendations", jobs.COLD_START_SQL),
     ("nth_rated_item", jobs.NTH_RATED_SQL),
     ("top_rater", jobs.TOP_RATER_SQL),
+    ("similar_items", jobs.SIMILAR_ITEMS_SQL),
 ]
 
 
