@@ -102,19 +102,18 @@ def fit_regularized_biases(rows: DataFrame, lam: float = 10.0, tol: float = 1e-1
     bu = n_u.select("user_id", F.lit(0.0).alias("bu"))
     bi = None
     for _ in range(max_iter):
-        new_bi = (r.join(bu, "user_id").groupBy("item_id")
-                  .agg((F.sum(F.col("res") - F.col("bu")) / (F.count(F.lit(1)) + F.lit(lam))).alias("bi"))
-                  ).checkpoint()
-        new_bu = (r.join(new_bi, "item_id").groupBy("user_id")
+        bi = (r.join(bu, "user_id").groupBy("item_id")
+              .agg((F.sum(F.col("res") - F.col("bu")) / (F.count(F.lit(1)) + F.lit(lam))).alias("bi"))
+              ).checkpoint()
+        new_bu = (r.join(bi, "item_id").groupBy("user_id")
                   .agg((F.sum(F.col("res") - F.col("bi")) / (F.count(F.lit(1)) + F.lit(lam))).alias("bu"))
                   ).checkpoint()
+        # Item biases are an averaging (non-expanding) map of the user biases,
+        # so once the user biases stop moving the item biases have too.
         du = scalar_row(new_bu.join(bu.withColumnRenamed("bu", "_old"), "user_id")
                         .agg(F.max(F.abs(F.col("bu") - F.col("_old"))).alias("d")))["d"] or 0.0
-        di = 0.0 if bi is None else (scalar_row(new_bi.join(bi.withColumnRenamed("bi", "_old"), "item_id")
-                                                .agg(F.max(F.abs(F.col("bi") - F.col("_old"))).alias("d")))["d"]
-                                     or 0.0)
-        bu, bi = new_bu, new_bi
-        if bi is not None and max(du, di) < tol:
+        bu = new_bu
+        if du < tol:
             break
     users = bu.join(n_u, "user_id").select("user_id", F.col("bu").alias("bias"), "n")
     items = bi.join(n_i, "item_id").select("item_id", F.col("bi").alias("bias"), "n")
