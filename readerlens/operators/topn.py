@@ -79,11 +79,14 @@ def top_n_unseen(model: RatingModel, seen: DataFrame, n: int = 10, user_blocks:
                  item_blocks: int | None = None) -> DataFrame:
     """user_id, rank, item_id, estimate: each user's n best items it has not rated.
 
-    Block counts default to ceil(count / BLOCK_SIZE) for users and items.
+    Block counts default to ceil(count / BLOCK_SIZE) for users and items;
+    users are split at least into as many blocks as the session has default
+    parallelism, so small inputs still use every core.
     """
     import math
     if user_blocks is None:
-        user_blocks = max(1, math.ceil(model.users.count() / BLOCK_SIZE))
+        spread = model.users.sparkSession.sparkContext.defaultParallelism
+        user_blocks = max(spread, math.ceil(model.users.count() / BLOCK_SIZE))
     if item_blocks is None:
         item_blocks = max(1, math.ceil(model.items.count() / BLOCK_SIZE))
     users = model.users.select("user_id", F.coalesce("bias", F.lit(0.0)).alias("bias"),
