@@ -338,3 +338,13 @@ isim AS (SELECT a.item_id AS a, b.item_id AS b,
 SELECT a AS item_id, CAST(rank AS INTEGER) AS rank, b AS similar_item_id, sim FROM (
   SELECT *, row_number() OVER (PARTITION BY a ORDER BY sim DESC, b) AS rank FROM isim WHERE sim > 0)
 WHERE rank <= 10"""
+
+HYBRID_SQL = f"""WITH warm AS (
+  SELECT user_id FROM (WITH {REPAIRED_ROWS_CTE} SELECT user_id FROM cleaned)
+  WHERE user_id IN (SELECT user_id FROM users_raw)
+  GROUP BY user_id HAVING count(*) >= 5)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score, 'neighbors' AS source
+FROM ({RECOMMEND_TOP_ITEMS_SQL}) r WHERE user_id IN (SELECT user_id FROM warm)
+UNION ALL
+SELECT user_id, CAST(rank AS INTEGER), item_id, score, 'popular'
+FROM ({COLD_START_SQL}) c"""

@@ -139,3 +139,13 @@ def test_block_top_n_equals_row_scoring(spark):
     want = top_k_within(estimate(m, cand), ["user_id"], [F.col("estimate").desc(), F.col("item_id").asc()], 10)
     assert rows_of_spark(got, 6) == rows_of_spark(
         want.select("user_id", F.col("rank").cast("int"), "item_id", "estimate"), 6)
+
+
+def test_tune_factor_model_laws(spark):
+    g = jobs.tune_factor_model(spark, sf_dir("odd")).collect()
+    assert len(g) == 27 and sorted(r["rank"] for r in g) == list(range(1, 28))
+    assert all(r["mean_mae"] <= r["mean_rmse"] for r in g)
+    assert {(r["n_factors"], r["lr"], r["reg"]) for r in g} == {
+        (f, lr, reg) for f in jobs.N_FACTORS_GRID for lr in jobs.LR_GRID for reg in jobs.REG_GRID}
+    best = min(g, key=lambda r: r["rank"])
+    assert best["mean_rmse"] == min(r["mean_rmse"] for r in g)

@@ -22,6 +22,7 @@ CASES = [
     ("nth_rated_item", jobs.NTH_RATED_SQL),
     ("top_rater", jobs.TOP_RATER_SQL),
     ("similar_items", jobs.SIMILAR_ITEMS_SQL),
+    ("hybrid_recommendations", jobs.HYBRID_SQL),
 ]
 
 
@@ -46,3 +47,13 @@ def test_targets_restrict_pairs(spark):
     t = spark.createDataFrame([(u,) for u in users], "user_id bigint")
     full = [r for r in rows_of_spark(similarity.cosine(c, "centered")) if r[0] in users or r[1] in users]
     assert full == rows_of_spark(similarity.cosine(c, "centered", targets=t, max_group=2))
+
+
+def test_pivot_items_on_made_up_rows(spark):
+    from readerlens.operators.matrix import cells, pivot_items
+    # Made-up ratings: a repeated cell, a reader with none of the chosen items.
+    rows = spark.createDataFrame(
+        [(1, "A", 8), (1, "A", 6), (1, "B", 3), (2, "B", 10), (3, "C", 5)],
+        "user_id bigint, item_id string, rating int")
+    got = {r["user_id"]: (r["A"], r["B"]) for r in pivot_items(cells(rows), rows, ["A", "B"]).collect()}
+    assert got == {1: (7.0, 3.0), 2: (0.0, 10.0), 3: (0.0, 0.0)}
