@@ -175,16 +175,12 @@ def data_quality(df: DataFrame, table_name: str) -> DataFrame:
             aggs += [F.min(F.length(c)).alias(f"{c}__minl"), F.max(F.length(c)).alias(f"{c}__maxl")]
     stats = df.agg(*aggs)
     distinct_rows = df.distinct().count()
-    parts = []
-    for c in cols:
-        parts.append(stats.select(
-            F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-            F.col("__rows").cast("bigint").alias("rows"), F.col(f"{c}__nulls").cast("bigint").alias("nulls"),
-            F.col(f"{c}__distinct").cast("bigint").alias("distinct"),
-            (F.col(f"{c}__minl") if c in text else F.lit(None)).cast("int").alias("min_length"),
-            (F.col(f"{c}__maxl") if c in text else F.lit(None)).cast("int").alias("max_length"),
-            (F.col("__rows") - F.lit(distinct_rows)).cast("bigint").alias("duplicate_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # One aggregate row, unpivoted into one row per column.
+    per_column = [F.struct(
+        F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
+        F.col("__rows").cast("bigint").alias("rows"), F.col(f"{c}__nulls").cast("bigint").alias("nulls"),
+        F.col(f"{c}__distinct").cast("bigint").alias("distinct"),
+        (F.col(f"{c}__minl") if c in text else F.lit(None)).cast("int").alias("min_length"),
+        (F.col(f"{c}__maxl") if c in text else F.lit(None)).cast("int").alias("max_length"),
+        (F.col("__rows") - F.lit(distinct_rows)).cast("bigint").alias("duplicate_rows")) for c in cols]
+    return stats.select(F.inline(F.array(*per_column)))

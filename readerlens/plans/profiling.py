@@ -262,11 +262,12 @@ def _quality_sql() -> str:
     parts = []
     for t in RAW_TABLES:
         for c, typ in SCHEMAS[t]:
-            lengths = (f"min(length({c})), max(length({c}))" if typ == "string"
-                       else "CAST(NULL AS INTEGER), CAST(NULL AS INTEGER)")
-            parts.append(f"SELECT '{t}', '{c}', count(*), count(*) FILTER (WHERE {c} IS NULL), "
-                         f"count(DISTINCT {c}), {lengths}, "
-                         f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) FROM {t}")
+            lengths = (f"min(length({c})) AS min_length, max(length({c})) AS max_length" if typ == "string"
+                       else "CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length")
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                         f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(DISTINCT {c}) AS distinct, "
+                         f"{lengths}, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) "
+                         f"AS duplicate_rows FROM {t}")
     return "\nUNION ALL\n".join(parts)
 
 
