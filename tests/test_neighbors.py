@@ -57,3 +57,19 @@ def test_pivot_items_on_made_up_rows(spark):
         "user_id bigint, item_id string, rating int")
     got = {r["user_id"]: (r["A"], r["B"]) for r in pivot_items(cells(rows), rows, ["A", "B"]).collect()}
     assert got == {1: (7.0, 3.0), 2: (0.0, 10.0), 3: (0.0, 0.0)}
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_rating_pivot_matches_brute_force(spark, name):
+    from readerlens.plans.cleaning import prepare_clean_ratings
+    d = sf_dir(name)
+    pdf = prepare_clean_ratings(spark, d).select("user_id", "item_id", "rating").toPandas()
+    counts = pdf.groupby("item_id").size().reset_index(name="n")
+    items = list(counts.sort_values(["n", "item_id"], ascending=[False, True])["item_id"][:10])
+    means = pdf.groupby(["user_id", "item_id"])["rating"].mean().to_dict()
+    want = sorted((int(u), *[round(float(means.get((u, i), 0.0)), 9) for i in items])
+                  for u in pdf["user_id"].unique())
+    got_df = jobs.rating_pivot(spark, d)
+    assert got_df.columns == ["user_id", *items]
+    got = sorted((int(r[0]), *[round(float(v), 9) for v in r[1:]]) for r in got_df.collect())
+    assert got == want
