@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from readerlens.operators.common import scalar_row
 from readerlens.operators.ranking import rank_within, top_k_within
+from readerlens.session import checkpoint_root
 
 DEC = "decimal(38,0)"
 
@@ -78,7 +79,10 @@ def nearest(train: DataFrame, queries: DataFrame, k: int, group: str | None = No
     bound = top_k_within(own, ["qid"], order, k, "nbr").groupBy("qid").agg(
         F.max("d2").alias("r2"), F.count(F.lit(1)).alias("n"))
     items = train.select(*g, "item_key").distinct()
-    q = q.join(bound, "qid", "left")
+    # One row per query, read three times below: checkpoint it so the
+    # candidate search behind the bounds runs once.
+    checkpoint_root(q.sparkSession)
+    q = q.join(bound, "qid", "left").checkpoint()
     width_row = scalar_row(q.where(F.col("n") >= k).agg(F.max(F.sqrt(F.col("r2").cast("double")))
                                                          .alias("w")))
     width = float(width_row.get("w") or 0.0) + 1.0
