@@ -1,6 +1,6 @@
 """Near-duplicate documents by a join of MinHash signature coordinates.
 
-A document is the set of its word shingles. Each of 64 hash functions keeps its
+A document is the set of its word shingles. Each of many hash functions keeps its
 smallest value over the set, and two documents agree on a coordinate with a
 probability equal to their Jaccard similarity. Documents are posted under each
 coordinate-value pair. Sorted from the rarest posting to the most frequent one,
@@ -16,22 +16,26 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.graph import components
 from llm.tables import documents, stored
 from llm.text import LOWER, hash_spans, mix, shingles, slices, split_spans, text_buffer
 
-COORDINATES = 64
+# Hash functions whose smallest values documents are posted under.
+COORDINATES = 48
+# Hash functions compared, four bits each, before two documents count as a pair.
+SKETCHED = 320
 # Chance that a pair exactly at the similarity bound agrees on too few coordinates.
-MISS = 1e-6
+MISS = 1e-5
 
-_SKETCH = [f"s{i}" for i in range(COORDINATES // 16)]
-_NIBBLES = "0x1111111111111111"
+_SKETCH = [f"s{i}" for i in range(SKETCHED // 16)]
+# The lowest bit of each group of four.
+_LOWEST_BITS = 0x1111111111111111
 
 
-def match_threshold(percent: int, coordinates: int = COORDINATES, miss: float = MISS) -> int:
+def match_threshold(percent: int, coordinates: int, miss: float = MISS) -> int:
     """Agreeing coordinates that a pair of ``percent`` similarity has, but for ``miss`` of such pairs."""
     p, below = percent / 100, 0.0
     for t in range(coordinates + 1):
@@ -64,8 +68,8 @@ def _per_text(values: np.ndarray, at: np.ndarray, reduce: np.ufunc) -> np.ndarra
 
 def _signer(size: int):
     rng = np.random.default_rng(20)
-    flips = rng.integers(0, 1 << 64, COORDINATES, np.uint64)
-    factors = rng.integers(0, 1 << 64, COORDINATES, np.uint64) | np.uint64(1)
+    flips = rng.integers(0, 1 << 64, SKETCHED, np.uint64)
+    factors = rng.integers(0, 1 << 64, SKETCHED, np.uint64) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,7 +83,7 @@ def _signer(size: int):
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(np.diff(at)), *(pa.array(s.view(np.int64)) for s in sums),
                      pa.ListArray.from_arrays(np.arange(len(lowest) + 1, dtype=np.int32) * COORDINATES,
-                                              lowest.ravel().view(np.int64)),
+                                              lowest[:, :COORDINATES].ravel().view(np.int64)),
                      *(pa.array(np.ascontiguousarray(s).view(np.int64)) for s in sketch.T)],
                     names=["doc_id", "n_shingles", "set_a", "set_b", "lowest", *_SKETCH])
 
@@ -102,23 +106,41 @@ def _postings(sets: DataFrame, threshold: int) -> DataFrame:
             .select("node", "n_shingles", *_SKETCH, "p.coordinate", "p.value"))
 
 
-def _may_match(threshold: int, percent: int):
-    """Join condition on sides ``a`` and ``b``: sizes allow the similarity, and
-    no more coordinates differ than the match threshold leaves. Four bits of
-    each coordinate are compared, so a true match is never lost."""
+def _with_common(posted: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Add ``common``, how many shingles of a set occur in any other posted set.
+
+    No pair of the set can share more. Sets whose own part is too large for any
+    link are left out.
+    """
+    alone = (full.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+             .groupBy("node").agg(F.count("*").alias("alone")))
+    return (posted.join(alone, "node", "left")
+            .withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
+            .where(F.col("common") * 100 >= F.col("n_shingles") * percent))
+
+
+def _may_match(percent: int) -> Column:
+    """Join condition on sides ``a`` and ``b`` that no pair of the wanted similarity
+    fails, but for the chance ``MISS``.
+
+    The shingles that either set can share must suffice, and no more coordinates
+    may differ than the match threshold leaves; four bits of each are compared.
+    """
     differing = F.lit(0)
     for s in _SKETCH:
         x = f"(a.{s} ^ b.{s})"
         differing += F.expr(f"bit_count(({x} | shiftright({x}, 1) | shiftright({x}, 2) | shiftright({x}, 3))"
-                            f" & {int(_NIBBLES, 16)}L)")
-    return ((F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * percent)
-            & (differing <= COORDINATES - threshold))
+                            f" & {_LOWEST_BITS}L)")
+    common = F.least("a.common", "b.common")
+    return ((common * 100 >= (F.col("a.n_shingles") + F.col("b.n_shingles") - common) * percent)
+            & (differing <= SKETCHED - match_threshold(percent, SKETCHED)))
 
 
 def _pairs_with_first(posted: DataFrame, may_match) -> DataFrame:
     """Each set with the smallest node of each of its postings."""
     key = ["coordinate", "value"]
-    first = posted.groupBy(*key).agg(F.min_by(F.struct("node", "n_shingles", *_SKETCH), "node").alias("f"))
+    first = posted.groupBy(*key).agg(F.min_by(F.struct("node", "n_shingles", "common", *_SKETCH), "node").alias("f"))
     return (posted.alias("a").join(first.select(*key, "f.*").alias("b"), key)
             .where((F.col("a.node") != F.col("b.node")) & may_match)
             .select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct())
@@ -149,13 +171,12 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for rows in slices(batch, "text"):
                 found, at = _shingle_sets(rows.column("text"), size)
-                raw = found.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array([raw[8 * a:8 * b] for a, b in zip(at[:-1], at[1:])], pa.binary())],
+                    [rows.column("doc_id"), pa.ListArray.from_arrays(at.astype(np.int32), found.view(np.int64))],
                     names=["node", "shingles"])
 
     return (docs.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-            .mapInArrow(read, "node bigint, shingles binary"))
+            .mapInArrow(read, "node bigint, shingles array<bigint>"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,7 +185,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for a, b in zip(batch.column("a"), batch.column("b")):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                a, b = (x.values.to_numpy(zero_copy_only=False) for x in (a, b))
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
@@ -188,7 +209,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shingles and is linked with nothing. Rows that repeat a doc_id count as one
     document. A null doc_id is given its text's component, or null.
     """
-    threshold = match_threshold(percent)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = stored(docs.mapInArrow(_signer(shingle_words), "doc_id bigint, n_shingles bigint, set_a bigint, "
                                     "set_b bigint, lowest array<bigint>, " + ", ".join(f"{s} bigint" for s in _SKETCH)),
@@ -197,11 +217,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # Equal texts, and equal sets, are one node named by its smallest document.
     nodes = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                    .agg(F.min("doc_id").alias("node")), "nodes")
-    sets = signed.join(nodes.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same]).withColumnRenamed(
-        "doc_id", "node").dropDuplicates(["node"])
-    posted = stored(_postings(sets, threshold), "postings")
+    sets = stored(signed.join(nodes.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same]).withColumnRenamed(
+        "doc_id", "node").dropDuplicates(["node"]), "sets")
+    posted = stored(_postings(sets, match_threshold(percent, COORDINATES)), "postings")
     full = stored(_full_sets(docs, posted.select("node").distinct(), shingle_words).dropDuplicates(["node"]), "sets")
-    may_match = _may_match(threshold, percent)
+    posted = stored(_with_common(posted, full, percent), "postings")
+    may_match = _may_match(percent)
     links = stored(_confirmed(_pairs_with_first(posted, may_match), full, percent), "links")
     across = stored(_confirmed(_pairs_across(posted, components(links), may_match), full, percent), "links")
     groups = components(links.unionByName(across))
