@@ -94,16 +94,18 @@ def _postings(sets: DataFrame, threshold: int) -> DataFrame:
     """Each set under the coordinate values of its prefix, rarest first.
 
     A value that no other set has cannot make a pair; it takes its place in the
-    prefix but is not posted.
+    prefix but is not posted. ``rarer`` lists the values before a posting's own.
     """
     values = sets.select("node", F.posexplode("lowest").alias("coordinate", "value"))
     shared = values.groupBy("coordinate", "value").agg(F.count("*").alias("holders")).where("holders > 1")
     prefix = (values.join(shared, ["coordinate", "value"]).groupBy("node")
               .agg(F.sort_array(F.collect_list(F.struct("holders", "coordinate", "value"))).alias("held"))
               .withColumn("length", F.size("held") - F.lit(threshold - 1)).where("length > 0")
-              .select("node", F.explode(F.slice("held", F.lit(1), F.col("length"))).alias("p")))
+              .select("node", F.col("held.value").alias("values"),
+                      F.posexplode(F.slice("held", F.lit(1), F.col("length"))).alias("rank", "p"))
+              .withColumn("rarer", F.slice("values", F.lit(1), F.col("rank"))))
     return (prefix.join(sets.select("node", "n_shingles", *_SKETCH), "node")
-            .select("node", "n_shingles", *_SKETCH, "p.coordinate", "p.value"))
+            .select("node", "n_shingles", *_SKETCH, "p.coordinate", "p.value", "rarer"))
 
 
 def _with_common(posted: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -150,7 +152,8 @@ def _pairs_across(posted: DataFrame, groups: DataFrame, may_match) -> DataFrame:
     """Pairs of one posting that lie in different groups.
 
     The largest group of a posting is only compared with the others, so a
-    posting filled by one large group of copies costs nothing.
+    posting filled by one large group of copies costs nothing. A pair is taken
+    from its rarest common posting only.
     """
     key = ["coordinate", "value"]
     grouped = stored(posted.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")),
@@ -161,8 +164,9 @@ def _pairs_across(posted: DataFrame, groups: DataFrame, may_match) -> DataFrame:
     held = stored(grouped.join(largest, key), "postings")
     return (held.where("component != largest").alias("a").join(held.alias("b"), key)
             .where((F.col("a.component") != F.col("b.component")) & may_match
-                   & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))))
-            .select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct())
+                   & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
+                   & ~F.arrays_overlap("a.rarer", "b.rarer"))
+            .select(F.col("a.node").alias("u"), F.col("b.node").alias("v")))
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
