@@ -17,7 +17,7 @@ from llm.tokens import batch_tokenizer, tokenizer_json
 SCHEMA = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
           "token_ids binary")
 # Tokens whose documents are sorted together before they are placed.
-PLACED_TOGETHER = 8_000_000
+PLACED_TOGETHER = 4_000_000
 
 
 class OpenWindows:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that one pass of the numpy code handles at a time.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 # Spans that are hashed together; small enough for the processor's cache.
 _SPANS = 1 << 15
 

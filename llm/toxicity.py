@@ -190,7 +190,12 @@ def _log_odds(toxic, clean, n_toxic: int, n_clean: int):
     return np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
 
 
-def fit_toxicity_model(docs: DataFrame, per_label: int = 4000, max_bytes: int = 10_000,
+def _words_and_stems(text: str) -> set[str]:
+    words = set(re.findall(r"[^\W\d_]{3,}", text.lower()))
+    return words | {w[:k] + STEM for w in words for k in STEM_LETTERS if len(w) > k}
+
+
+def fit_toxicity_model(docs: DataFrame, per_label: int = 2500, max_bytes: int = 10_000,
                        max_terms: int = 1000) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of at most ``per_label`` rows a label.
 
@@ -207,11 +212,10 @@ def fit_toxicity_model(docs: DataFrame, per_label: int = 4000, max_bytes: int =
     sample = sample[~pd.Series(lowest, dtype=object).duplicated()].reset_index(drop=True)
     label = sample["label"].to_numpy(int)
     n_toxic, n_clean = int(label.sum()), int((1 - label).sum())
-    seen = Counter(), Counter()
-    for text, y in zip(sample["text"], label):
-        words = set(re.findall(r"[^\W\d_]{3,}", text.lower()))
-        seen[y].update(words | {w[:k] + STEM for w in words for k in STEM_LETTERS if len(w) > k})
-    rated = sorted(((_log_odds(n, seen[0][w], n_toxic, n_clean), w) for w, n in seen[1].items() if n >= 5), reverse=True)
+    toxic = Counter(w for text in sample["text"][label == 1] for w in _words_and_stems(text))
+    toxic = {w: n for w, n in toxic.items() if n >= 5}
+    clean = Counter(w for text in sample["text"][label == 0] for w in _words_and_stems(text) if w in toxic)
+    rated = sorted(((_log_odds(n, clean[w], n_toxic, n_clean), w) for w, n in toxic.items()), reverse=True)
     terms = [w for odds, w in rated if odds > 2.5][:max_terms]
     data, offsets = text_buffer(pa.array(sample["text"], pa.string()))
     matcher = Matcher(terms)
