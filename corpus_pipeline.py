@@ -24,7 +24,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete line runs that an earlier document holds; ``n_chars`` follows the text."""
-    return with_lengths(drop_repeated_runs(docs).drop("deleted_lines"))
+    return with_lengths(drop_repeated_runs(docs, count_column=None))
 
 
 def with_lengths(docs: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that each source reaches its share."""
-    return mix_sources(docs).drop("copy")
+    return mix_sources(docs, copy_column=None)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

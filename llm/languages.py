@@ -59,6 +59,8 @@ def fit_language_model(docs: DataFrame, per_language: int = 600, max_bytes: int
     """
     sample = labelled_sample(docs, "lang", per_language, max_bytes)
     languages = sorted(sample["label"].unique())
+    if not languages:
+        return LanguageModel([], np.zeros((0, BUCKETS)), np.zeros(0), 1.0)
     texts = [(t, languages.index(lang), i % 5 == 0) for i, (t, lang) in enumerate(zip(sample["text"], sample["label"]))]
     texts += [(line, y, held) for t, y, held in texts for line in t.split("\n")[:3] if len(line) > 20 and line != t]
     x = np.zeros((len(texts), BUCKETS), np.float32)

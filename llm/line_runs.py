@@ -94,29 +94,32 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
             .groupBy(*_ROW).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs")))
 
 
-def drop_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, min_words: int = 50, count_column: str | None = "deleted_lines") -> DataFrame:
     """Delete later repeats of line runs from the texts of ``docs``.
 
     A run is a stretch of consecutive equal lines (surrounding white space aside,
     blank lines ignored) of ``min_words`` or more words in all. Its first occurrence,
     by doc_id and line, stays whole. Every row and column is kept; a text that
     loses all its lines becomes empty, and a null text stays null. Equal rows are
-    one document. ``deleted_lines`` is added.
+    one document. ``count_column``, unless None, tells the lines deleted, in place of any
+    column of that name.
     """
-    runs = stored(repeated_runs(docs, min_words), "runs").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("runs").alias("_runs"))
-    found = docs.join(runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    lines = F.split("text", "\n")
+    runs = stored(repeated_runs(docs, min_words), "runs")
+    # The document travels as one struct, so that its columns may have any name.
+    found = docs.select(F.struct(*docs.columns).alias("row")).join(
+        runs, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash")), "left")
+    lines = F.split("row.text", "\n")
 
     def stretch(i: Column) -> Column:
-        start = F.coalesce(F.get("_runs", i - 1).getField("last") + 2, F.lit(1))
-        end = F.coalesce(F.get("_runs", i).getField("first"), F.size(lines))
+        start = F.coalesce(F.get("runs", i - 1).getField("last") + 2, F.lit(1))
+        end = F.coalesce(F.get("runs", i).getField("first"), F.size(lines))
         return F.slice(lines, start, end - start + 1)
 
-    kept = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size("_runs")), stretch)), "\n")
-    deleted = F.aggregate("_runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
-    return found.select(*[F.when(F.col("_runs").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text"
-                          else F.col(c) for c in docs.columns], F.coalesce(deleted, F.lit(0)).alias("deleted_lines"))
+    kept = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size("runs")), stretch)), "\n")
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(kept).alias("text")
+    deleted = F.coalesce(F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0))
+    columns = [text if c == "text" else F.col(f"row.{c}") for c in docs.columns if c != count_column]
+    return found.select(*columns, *([deleted.alias(count_column)] if count_column else []))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

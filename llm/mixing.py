@@ -43,7 +43,7 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None, temperat
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.7,
-                epochs: float = 1.0, seed: int = 7) -> DataFrame:
+                epochs: float = 1.0, seed: int = 7, copy_column: str | None = "copy") -> DataFrame:
     """Repeat and drop documents so that sources reach their target share of the text.
 
     A source's mean repetition rate is its target share of ``epochs`` times all
@@ -57,18 +57,21 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     shuffled over all partitions. Null is a source of its own, which only
     ``temperature`` can weigh. Sources without any text are dropped.
 
-    Returns the columns of ``docs`` and ``copy``, counted from 1.
+    Returns the columns of ``docs`` and the number of the copy, from 1, as
+    ``copy_column`` (which takes the place of a column of that name), or without it if None.
     """
     rates = stored(repetition_rates(docs, weights, temperature, epochs), "rates")
-    rates = rates.select(F.col("source").alias("_rated"), F.col("steps").alias("_steps"))
-    name = F.coalesce("doc_id", F.xxhash64("text"))
-    point = F.shiftrightunsigned(F.xxhash64(F.lit(seed), name), 11) * F.lit(2.0 ** -53)
-    drawn = (docs.withColumn("_point", point).join(rates, F.col("source").eqNullSafe(F.col("_rated")))
-             .withColumn("_copies", F.size(F.filter("_steps", lambda s: s <= F.col("_point")))).where("_copies > 0"))
-    copies = drawn.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
-    place = F.xxhash64(F.lit(seed + 1), name, F.col("copy"))
-    return (copies.withColumn("_place", place).repartition(F.col("_place")).sortWithinPartitions("_place")
-            .select(*docs.columns, "copy"))
+    # The document travels as one struct, so that its columns may have any name.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("doc_id", F.xxhash64("text")).alias("name"),
+                       F.col("source").alias("of"))
+    point = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "name"), 11) * F.lit(2.0 ** -53)
+    drawn = (rows.withColumn("point", point).join(rates, F.col("of").eqNullSafe(F.col("source")))
+             .withColumn("copies", F.size(F.filter("steps", lambda s: s <= F.col("point")))).where("copies > 0"))
+    copies = drawn.select("row", "name", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    mixed = (copies.withColumn("place", F.xxhash64(F.lit(seed + 1), "name", "copy"))
+             .repartition(F.col("place")).sortWithinPartitions("place"))
+    columns = [F.col(f"row.{c}") for c in docs.columns if c != copy_column]
+    return mixed.select(*columns, *([F.col("copy").alias(copy_column)] if copy_column else []))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

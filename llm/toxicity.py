@@ -28,6 +28,8 @@ STEM = "*"
 
 _QUOTES = '"“”„«»'
 _BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+# Texts that a term's exact matches count for when a misspelling of it is judged.
+MISSPELLED_TEXTS = 8
 # Lengths at which the beginnings of words are tried as stems.
 STEM_LETTERS = (5, 7)
 # Distinct words that one worker remembers.
@@ -190,6 +192,14 @@ def _log_odds(toxic, clean, n_toxic: int, n_clean: int):
     return np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
 
 
+def _surprise(toxic: int, clean: int, share: float) -> float:
+    """Log-likelihood ratio of a word's counts against words that ignore the label.
+
+    So many words are tried that a few would otherwise pass by chance."""
+    n = toxic + clean
+    return 2 * (toxic * np.log(toxic / (n * share)) + (clean * np.log(clean / (n * (1 - share))) if clean else 0))
+
+
 def _words_and_stems(text: str) -> set[str]:
     words = set(re.findall(r"[^\W\d_]{3,}", text.lower()))
     return words | {w[:k] + STEM for w in words for k in STEM_LETTERS if len(w) > k}
@@ -216,12 +226,19 @@ def fit_toxicity_model(docs: DataFrame, per_label: int = 2500, max_bytes: int =
     toxic = {w: n for w, n in toxic.items() if n >= 5}
     clean = Counter(w for text in sample["text"][label == 0] for w in _words_and_stems(text) if w in toxic)
     rated = sorted(((_log_odds(n, clean[w], n_toxic, n_clean), w) for w, n in toxic.items()), reverse=True)
-    terms = [w for odds, w in rated if odds > 2.5][:max_terms]
+    known = [w for odds, w in rated if odds > 2.5 and _surprise(toxic[w], clean[w], n_toxic / len(label)) > 35]
+    words = {w: toxic[w] for w in known if not w.endswith(STEM)}
+    # A stem must say more than the one word it was cut from.
+    terms = [w for w in known if w in words or toxic[w] > 1.5 * max(
+        (n for word, n in words.items() if word.startswith(w.removesuffix(STEM))), default=0)][:max_terms]
     data, offsets = text_buffer(pa.array(sample["text"], pa.string()))
     matcher = Matcher(terms)
     texts = np.zeros((2, len(terms), 3))
     for doc, term, edits in {hit[:3] for hit in matcher.find(data, offsets)}:
         texts[label[doc], term, edits] += 1
+    # A misspelling starts with the reputation of its term, worth a few texts.
+    exact = texts[:, :, :1]
+    texts[:, :, 1:] += MISSPELLED_TEXTS * exact / np.maximum(1, exact.sum(axis=0))
     model = ToxicityModel(terms, np.maximum(0, _log_odds(texts[1], texts[0], n_toxic, n_clean)), np.zeros(4))
     x = model.features(matcher, data, offsets)
     for _ in range(30):  # Newton steps of a logistic regression with a weak prior
