@@ -93,7 +93,7 @@ def fit_regularized_biases(rows: DataFrame, lam: float = 10.0, tol: float = 1e-1
     Alternating exact updates (each bias set solved given the other) are
     coordinate descent on a strictly convex quadratic, so they converge to
     the unique minimizer; iteration stops when no bias moves more than
-    ``tol``. Bias tables are checkpointed each pass to keep lineage short.
+    ``tol``, and fails if ``max_iter`` passes do not get there. Bias tables are checkpointed each pass to keep lineage short.
     """
     mu = scalar_row(rows.agg(F.avg("rating").alias("mu")))["mu"]
     r = rows.select("user_id", "item_id", (F.col("rating").cast("double") - F.lit(mu)).alias("res"))
@@ -115,6 +115,8 @@ def fit_regularized_biases(rows: DataFrame, lam: float = 10.0, tol: float = 1e-1
         bu = new_bu
         if du < tol:
             break
+    else:
+        raise RuntimeError(f"the biases still move by {du} after {max_iter} passes")
     users = bu.join(n_u, "user_id").select("user_id", F.col("bu").alias("bias"), "n")
     items = bi.join(n_i, "item_id").select("item_id", F.col("bi").alias("bias"), "n")
     return RatingModel(mu, users, items)

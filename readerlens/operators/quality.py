@@ -44,14 +44,6 @@ def quarantine_lines(ratings: DataFrame, books: DataFrame, users: DataFrame) ->
     return resolved.select(*keys, "reason")
 
 
-def quarantine_ratings(ratings: DataFrame, books: DataFrame, users: DataFrame
-                       ) -> tuple[DataFrame, DataFrame]:
-    """Split rating lines into (accepted, quarantined-with-reason)."""
-    lines = quarantine_lines(ratings, books, users)
-    return (lines.where(F.col("reason").isNull()).drop("reason"),
-            lines.where(F.col("reason").isNotNull()))
-
-
 def validate_pairs(pairs: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
     """Status per pair_id: bad_isbn, unknown_user, unknown_book, duplicate_pair or ok."""
     first = pairs.groupBy("user_id", "isbn").agg(F.min("pair_id").alias("_first"))
