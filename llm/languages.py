@@ -49,11 +49,11 @@ class LanguageModel:
         return p / p.sum(axis=1, keepdims=True)
 
 
-def fit_language_model(docs: DataFrame, per_language: int = 600, max_bytes: int = 20_000, epochs: int = 30,
+def fit_language_model(docs: DataFrame, per_language: int = 400, max_bytes: int = 20_000, epochs: int = 30,
                        precision: float = 0.99) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``per_language`` rows a language.
 
-    Stochastic gradient descent over whole texts and their single lines. A fifth
+    Stochastic gradient descent over whole texts and their first lines. A fifth
     of the sample is left out to calibrate: it sets the softmax temperature, and
     the score from which on predictions reach ``precision``.
     """
@@ -62,7 +62,7 @@ def fit_language_model(docs: DataFrame, per_language: int = 600, max_bytes: int
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS)), np.zeros(0), 1.0)
     texts = [(t, languages.index(lang), i % 5 == 0) for i, (t, lang) in enumerate(zip(sample["text"], sample["label"]))]
-    texts += [(line, y, held) for t, y, held in texts for line in t.split("\n")[:3] if len(line) > 20 and line != t]
+    texts += [(line, y, held) for t, y, held in texts for line in t.split("\n")[:1] if len(line) > 20 and line != t]
     x = np.zeros((len(texts), BUCKETS), np.float32)
     for row, (t, _, _) in zip(x, texts):
         found = np.bincount(_subwords(np.frombuffer(t.encode(), np.uint8)), minlength=BUCKETS)
