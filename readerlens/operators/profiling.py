@@ -131,12 +131,9 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
         ok = (n >= 2) & (va > 0) & (vb > 0)
         val = F.lit(1.0) if a == b else F.greatest(F.lit(-1.0), F.least(
             F.lit(1.0), F.try_divide(cv, F.sqrt(va * vb))))
-        parts.append(row.select(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.when(ok, val).cast("double").alias("corr")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                              F.when(ok, val).cast("double").alias("corr")))
+    return row.select(F.inline(F.array(*parts)))
 
 
 def activity_curve(counts: DataFrame, count_col: str, step: int = 10,

@@ -46,10 +46,15 @@ def co_rated_pairs(cells: DataFrame, cols: list[str], targets: DataFrame | None
     else:
         t = targets.select("user_id").distinct().withColumn("_t", F.lit(True))
         c = c.join(t, "user_id", "left")
+        # Target raters get chunks of their own; items without one make no pair.
+        asked = c.where(F.col("_t").isNotNull()).groupBy("item_id").agg(
+            F.ceil(F.count(F.lit(1)) / F.lit(max_group)).cast("int").alias("_tch"))
+        c = c.join(asked, "item_id")
         left = (c.where(F.col("_t").isNotNull())
                 .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_nch") - 1)))
-                .withColumn("_ca", F.lit(0)))
-        right = c.withColumnRenamed("_chunk", "_cb").withColumn("_ca", F.lit(0))
+                .withColumn("_ca", F.pmod(F.xxhash64("user_id"), F.col("_tch")).cast("int")))
+        right = (c.withColumnRenamed("_chunk", "_cb")
+                 .withColumn("_ca", F.explode(F.sequence(F.lit(0), F.col("_tch") - 1))))
         j = side(left, "l").join(side(right, "r"), ["item_id", "_ca", "_cb"])
         j = j.where((F.col("l_user") != F.col("r_user"))
                     & (F.col("r_t").isNull() | (F.col("l_user") < F.col("r_user"))))

@@ -18,7 +18,7 @@ from readerlens.operators.matrix import cells, popular_rows
 from readerlens.operators.models import RatingModel, errors, estimate, rounded
 from readerlens.operators.ranking import top_k_within
 from readerlens.plans.neighbors import POPULAR_CTE, popular
-from readerlens.plans.prepared import materialized, prepared, run_prepare
+from readerlens.plans.prepared import input_state, materialized, prepared, run_prepare
 from readerlens.session import new_folder
 from readerlens.sources.csv_io import write_csv
 from readerlens.sources.tables import read_table
@@ -123,30 +123,44 @@ _RUNS: dict[tuple, FactorRun] = {}
 
 
 def fit_and_store(spark: SparkSession, rows: DataFrame, n_factors: int = 80, reg: float = 0.04,
-                  seed: int = SEED) -> str:
-    path = new_folder(spark, "factor_model")
+                  seed: int = SEED, path: str | None = None) -> str:
+    """Fit a model and save it at ``path``, a new folder; returns the path."""
+    path = path or new_folder(spark, "factor_model")
     models.fit_factor_model(rows, n_factors, reg, seed=seed).save(path)
     return path
 
 
+def stored_run(store_dir: str) -> FactorRun:
+    """The model and split that :func:`train_factor_model` keeps in ``store_dir``."""
+    return FactorRun(f"{store_dir}/model", f"{store_dir}/parts/part=train", f"{store_dir}/parts/part=test")
+
+
+def _split_and_fit(spark: SparkSession, data_dir: str, seed: int, store_dir: str) -> FactorRun:
+    run = stored_run(store_dir)
+    split = evaluation.train_test_split(model_ratings(spark, data_dir), MODEL_COLS, 0.2, seed)
+    split.write.partitionBy("part").parquet(f"{store_dir}/parts")
+    fit_and_store(spark, spark.read.parquet(run.train_path), seed=seed, path=run.model_path)
+    return run
+
+
 def factor_run(spark: SparkSession, data_dir: str, seed: int = SEED) -> FactorRun:
     """Split the model ratings 80/20, fit on train, store model and both parts (once)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), seed)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), input_state(spark, data_dir), seed)
     with _LOCK:
         if key in _RUNS:
             return _RUNS[key]
-    split = evaluation.train_test_split(model_ratings(spark, data_dir), MODEL_COLS, 0.2, seed)
-    base = new_folder(spark, "factor_parts")
-    split.write.partitionBy("part").parquet(base)
-    train = spark.read.parquet(f"{base}/part=train")
-    run = FactorRun(fit_and_store(spark, train, seed=seed), f"{base}/part=train", f"{base}/part=test")
+    run = _split_and_fit(spark, data_dir, seed, new_folder(spark, "factor_run"))
     with _LOCK:
         _RUNS[key] = run
     return run
 
 
-def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = factor_run(spark, data_dir)
+def train_factor_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Errors of a model fitted on 80% of the ratings and tested on the rest.
+
+    ``store_dir``, a new folder, keeps the model and both parts for later runs.
+    """
+    run = _split_and_fit(spark, data_dir, SEED, store_dir) if store_dir else factor_run(spark, data_dir)
     train, test = spark.read.parquet(run.train_path), spark.read.parquet(run.test_path)
     m = RatingModel.load(spark, run.model_path)
     mu_train = scalar_row(train.agg(F.avg("rating").alias("m")))["m"]
@@ -157,9 +171,12 @@ def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_train bigint, n_test bigint, rmse double, mae double, baseline_rmse double")
 
 
-def score_requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every requested pair with the stored model; export a CSV of the predictions."""
-    m = RatingModel.load(spark, factor_run(spark, data_dir).model_path)
+def score_requested_pairs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Score every requested pair with the stored model; export a CSV of the predictions.
+
+    ``store_dir`` names the folder of a model trained or tuned earlier, also by another run.
+    """
+    m = RatingModel.load(spark, (stored_run(store_dir) if store_dir else factor_run(spark, data_dir)).model_path)
     scored = estimate(m, _pairs(spark, data_dir)).select(
         "pair_id", "user_id", "isbn", "item_id", "estimate", rounded().alias("predicted"))
     out = new_folder(spark, "scored_pairs")
@@ -188,10 +205,13 @@ LR_GRID = [0.001, 0.005, 0.01]
 REG_GRID = [0.01, 0.02, 0.04]
 
 
-def tune_factor_model(spark: SparkSession, data_dir: str, seed: int = SEED, parallelism: int = 4
-                      ) -> DataFrame:
+def tune_factor_model(spark: SparkSession, data_dir: str, seed: int = SEED, parallelism: int = 4,
+                      store_dir: str | None = None) -> DataFrame:
     """3-fold cross-validated RMSE for each setting; refit and store the best.
 
+    ``store_dir``, a new folder, keeps the best model where
+    :func:`score_requested_pairs` finds it.
+
     The factors are fitted by alternating least squares, which has no
     learning rate: settings that differ only in it share one fit and report
     the same errors. Independent (setting, fold) fits are submitted from
@@ -227,7 +247,8 @@ def tune_factor_model(spark: SparkSession, data_dir: str, seed: int = SEED, para
                        F.col("lr").asc())
     ranked = grid.withColumn("rank", F.row_number().over(w).cast("int"))
     best = ranked.where(F.col("rank") == 1).first()
-    fit_and_store(spark, folds.drop("fold"), best["n_factors"], best["reg"], seed)
+    fit_and_store(spark, folds.drop("fold"), best["n_factors"], best["reg"], seed,
+                  stored_run(store_dir).model_path if store_dir else None)
     return ranked
 
 

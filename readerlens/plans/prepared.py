@@ -15,10 +15,14 @@ import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from readerlens.operators import cleaning
 from readerlens.session import new_folder
-from readerlens.sources.tables import RawTables, read_table
+from readerlens.sources.tables import RawTables, read_table, table_path
+
+# Tables that the preparation reads.
+INPUT_TABLES = ["books_raw", "users_raw", "ratings_raw", "book_fixes"]
 
 
 @dataclass
@@ -75,12 +79,32 @@ def run_prepare(spark: SparkSession, input_dir: str, output_dir: str,
 
 
 _LOCK = threading.Lock()
-_PREPARED: dict[tuple[str, str], Prepared] = {}
+_PREPARED: dict[tuple, Prepared] = {}
+
+
+def input_state(spark: SparkSession, input_dir: str) -> tuple:
+    """Count, size, newest change and names of the raw tables' files, to notice changed input."""
+    files = spark.read.format("binaryFile").load([table_path(input_dir, t) for t in INPUT_TABLES])
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime"),
+                           F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
+def _key(spark: SparkSession, input_dir: str) -> tuple:
+    return spark.sparkContext.applicationId, os.path.abspath(input_dir), input_state(spark, input_dir)
+
+
+def use_prepared(spark: SparkSession, input_dir: str, output_dir: str) -> Prepared:
+    """Let this session's jobs on ``input_dir`` read the tables that an earlier
+    :func:`run_prepare` wrote to ``output_dir``."""
+    key = _key(spark, input_dir)
+    with _LOCK:
+        _PREPARED[key] = Prepared(spark, input_dir, output_dir)
+        return _PREPARED[key]
 
 
 def prepared(spark: SparkSession, input_dir: str) -> Prepared:
-    """The prepared tables of ``input_dir``, written once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(input_dir))
+    """The prepared tables of ``input_dir``, written once per session and state of the input."""
+    key = _key(spark, input_dir)
     with _LOCK:
         if key not in _PREPARED:
             _PREPARED[key] = run_prepare(spark, input_dir, new_folder(spark, "prepared"))
@@ -96,7 +120,7 @@ def materialized(spark: SparkSession, input_dir: str, name: str, build) -> DataF
     Writing cuts the lineage, so later stages and retries start from stored
     files instead of recomputing the whole chain.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(input_dir), name)
+    key = (*_key(spark, input_dir), name)
     with _LOCK:
         path = _DERIVED.get(key)
     if path is None:

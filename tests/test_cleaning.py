@@ -1,3 +1,5 @@
+import tempfile
+
 import pytest
 from conftest import assert_same_rows, duck, sf_dir
 
@@ -24,3 +26,17 @@ CASES = [
 def test_matches_sql(spark, sf, name, sql):
     d = sf_dir(sf)
     assert_same_rows(getattr(jobs, name)(spark, d), duck(d), sql)
+
+
+def test_added_rows_and_earlier_output_are_noticed(spark):
+    from readerlens.plans.prepared import INPUT_TABLES, prepared, run_prepare, use_prepared
+    root = tempfile.mkdtemp(prefix="changing-")
+    for t in INPUT_TABLES:
+        spark.read.parquet(f"{sf_dir('sf0.001')}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
+    before = prepared(spark, root).joined.count()
+    (spark.read.parquet(f"{sf_dir('sf0.001')}/ratings_raw.parquet").limit(7)
+     .write.mode("append").parquet(f"{root}/ratings_raw.parquet"))
+    assert prepared(spark, root).joined.count() == before + 7
+    run_prepare(spark, root, f"{root}/out")
+    use_prepared(spark, root, f"{root}/out")
+    assert prepared(spark, root).output_dir == f"{root}/out"

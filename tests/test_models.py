@@ -1,3 +1,7 @@
+import subprocess
+import sys
+import tempfile
+
 import pytest
 from conftest import assert_same_rows, duck, rows_of_spark, sf_dir
 from pyspark.sql import functions as F
@@ -142,10 +146,25 @@ def test_block_top_n_equals_row_scoring(spark):
 
 
 def test_tune_factor_model_laws(spark):
-    g = jobs.tune_factor_model(spark, sf_dir("odd")).collect()
+    store = f"{tempfile.mkdtemp(prefix='tuned-')}/best"
+    g = jobs.tune_factor_model(spark, sf_dir("odd"), store_dir=store).collect()
+    scored = jobs.score_requested_pairs(spark, sf_dir("odd"), store_dir=store)
+    assert scored.count() == spark.read.parquet(f"{sf_dir('odd')}/score_pairs.parquet").count()
+    assert scored.where("estimate is null").count() == 0
     assert len(g) == 27 and sorted(r["rank"] for r in g) == list(range(1, 28))
     assert all(r["mean_mae"] <= r["mean_rmse"] for r in g)
     assert {(r["n_factors"], r["lr"], r["reg"]) for r in g} == {
         (f, lr, reg) for f in jobs.N_FACTORS_GRID for lr in jobs.LR_GRID for reg in jobs.REG_GRID}
     best = min(g, key=lambda r: r["rank"])
     assert best["mean_rmse"] == min(r["mean_rmse"] for r in g)
+
+
+def test_another_process_scores_with_a_stored_model(spark):
+    d, store = sf_dir("sf0.01"), f"{tempfile.mkdtemp(prefix='model-')}/run"
+    jobs.train_factor_model(spark, d, store_dir=store)
+    code = ("import sys; from readerlens.session import build_session; from readerlens.plans import models; "
+            "spark = build_session('local[2]', extra={'spark.ui.enabled': 'false'}); "
+            "models.score_requested_pairs(spark, sys.argv[1], store_dir=sys.argv[2]).write.parquet(sys.argv[3])")
+    subprocess.run([sys.executable, "-c", code, d, store, f"{store}-scored"], check=True)
+    here = jobs.score_requested_pairs(spark, d, store_dir=store)
+    assert rows_of_spark(spark.read.parquet(f"{store}-scored")) == rows_of_spark(here)
