@@ -71,7 +71,7 @@ def nearest(train: DataFrame, queries: DataFrame, k: int, group: str | None = No
     # At most k rows of one (item, user) can be among any query's neighbors.
     rows = top_k_within(train, [*g, "item_key", "user_id"], [F.col("rating").asc()], k, "_r").drop("_r")
     users = rank_within(train.select(*g, "item_key", "user_id").distinct(), [*g, "item_key"],
-                        [F.col("user_id").asc()], "pos").withColumn("pos", F.col("pos").cast("bigint"))
+                        [F.col("user_id").asc()], "pos")
     q = queries.select("qid", *g, "q_user", "q_key")
     order = [F.col("d2").asc(), F.col("user_id").asc(), F.col("item_key").asc(), F.col("rating").asc()]
 

@@ -52,7 +52,7 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str
         *[F.col(g).alias(f"_k_{g}") for g in group], "_gfirst")
     same = [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in group]
     return (numbered.join(first, same)
-            .withColumn(name, (F.col("_grn") - F.col("_gfirst") + 1).cast("int"))
+            .withColumn(name, F.col("_grn") - F.col("_gfirst") + 1)
             .drop("_grn", "_gfirst", *[f"_k_{g}" for g in group]))
 
 
