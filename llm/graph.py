@@ -16,8 +16,12 @@ def _lowest(links: DataFrame) -> DataFrame:
     return links.groupBy("u").agg(F.min("v").alias("m"))
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every component is a star: a node with a smaller neighbour has no other link."""
+    ends = edges.select(F.col("u").alias("node"), "v").unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(None).cast("bigint").alias("v")))
+    nodes = ends.groupBy("node").agg(F.count("v").alias("smaller"), F.count("*").alias("links"))
+    return nodes.agg(F.count_if(F.expr("smaller > 0 and links > 1"))).first()[0] == 0
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,15 +31,15 @@ def components(links: DataFrame) -> DataFrame:
     allowed. Returns ``node, component`` for the nodes that occur in a link with
     another node.
 
-    Alternates two steps until nothing changes: each node hands its larger
-    neighbours to its smallest one, then its smaller neighbours. Every chain at
-    least halves, the number of links never grows, and a node with very many
-    links is reduced by partial minima before any shuffle.
+    Alternates two steps until every component is a star around its smallest
+    node: each node hands its larger neighbours to its smallest one, then its
+    smaller neighbours. Every chain at least halves, the number of links never
+    grows, and a node with very many links is reduced by partial minima before
+    any shuffle.
     """
     edges = stored(links.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                    .distinct(), "links")
-    state = _state(edges)
-    while state[0]:
+    while not _settled(edges):
         both = _both_ways(edges)
         large = (both.join(_lowest(both).select("u", F.least("u", "m").alias("m")), "u").where("v > u")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
@@ -44,8 +48,5 @@ def components(links: DataFrame) -> DataFrame:
         small = (large.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(low.select("u", F.col("m").alias("v"))).distinct())
         edges = stored(small, "links")
-        previous, state = state, _state(edges)
-        if state == previous:
-            break
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from llm.graph import components
 from llm.languages import fit_language_model, identify_languages
 from llm.licenses import find_licenses
 from llm.line_runs import drop_repeated_runs
@@ -48,6 +49,22 @@ def test_near_duplicates(spark, odd):
     assert near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_components(spark):
+    draw = np.random.default_rng(3)
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star = [(200, i) for i in range(201, 230)]
+    scattered = [tuple(map(int, pair)) for pair in draw.integers(300, 400, (60, 2))]
+    links = chain + star + scattered + star[:3] + [(7, 7)]
+    lowest = {n: n for pair in links for n in pair}
+    for _ in lowest:
+        for u, v in links:
+            lowest[u] = lowest[v] = min(lowest[u], lowest[v])
+    linked = {n for u, v in links if u != v for n in (u, v)}
+    found = components(spark.createDataFrame(links, "u bigint, v bigint")).collect()
+    assert sorted(map(tuple, found)) == sorted((n, lowest[n]) for n in linked)
+    assert components(spark.createDataFrame([], "u bigint, v bigint")).count() == 0
+
+
 def test_line_runs(spark, odd):
     docs = rows(spark, [f"first\n{PASSAGE}\nlast", f"own\n{PASSAGE}\n\nlast\nend", "last\nend"])
     assert [r.text for r in drop_repeated_runs(docs).orderBy("doc_id").collect()] == [
