@@ -28,6 +28,16 @@ def test_matches_sql(spark, sf, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, d), duck(d), sql)
 
 
+def test_checked_tables_are_written_where_asked(spark, tmp_path):
+    d = sf_dir("odd")
+    status = jobs.validate_score_pairs(spark, d, f"{tmp_path}/pair_status")
+    assert spark.read.parquet(f"{tmp_path}/pair_status").count() == status.count() > 0
+    bad = jobs.quarantine_bad_ratings(spark, d, f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    assert lines.where("status = 'quarantined'").count() == bad.count() > 0
+    assert lines.count() == spark.read.parquet(f"{d}/ratings_raw.parquet").count()
+
+
 def test_added_rows_and_earlier_output_are_noticed(spark):
     from readerlens.plans.prepared import INPUT_TABLES, prepared, run_prepare, use_prepared
     root = tempfile.mkdtemp(prefix="changing-")
