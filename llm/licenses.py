@@ -1,33 +1,19 @@
-"""License notices in texts, found by MinHash bands over text windows.
+"""License names, notices and texts in documents.
 
-A notice of up to ``c`` words lies whole in one of the overlapping windows of
-``1.5 c`` words, so the window and the notice share at least a known part of
-their shingles. The number of bands follows from that part and the wanted chance
-of a collision. Windows that collide with a template are verified by the share
-of the template's shingles they hold. All steps are DataFrame expressions.
+Each known wording has marks: phrases that tell its license and version from others.
+A text is searched for the marks, and around each of them for the rest of the wording,
+by the share of the wording's three-word shingles found there. Where wordings overlap,
+the one that explains most of the text counts. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from math import ceil, log, log2
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from llm.license_wordings import Wording, common_wordings
 from llm.tables import documents
 
-# Wordings of common notices. Several may stand for one license.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "you may not use this file except in compliance with the License"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("proprietary", "All rights reserved"),
-]
 SHINGLE_WORDS = 3
 
 
@@ -47,24 +33,14 @@ def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode_outer(F.array(value)).alias(name))
 
 
-def bands_for(notice_words: int, window_words: int, miss: float) -> int:
-    """Bands of one hash each, so that a window holding the notice collides but for ``miss`` of the cases."""
-    shared = (notice_words - SHINGLE_WORDS + 1) / (window_words - SHINGLE_WORDS + 1)
-    return ceil(log(miss) / log(1 - shared))
-
-
-def _lowest(shingles: Column, bands: int) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.lit(bands)),
-                       lambda band: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, band))))
-
-
-def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, min_share: float = 0.8,
-                  miss: float = 1e-4) -> DataFrame:
+def find_licenses(docs: DataFrame, wordings: list[Wording] | None = None, min_share: float = 0.8) -> DataFrame:
     """The licenses named in each text.
 
-    ``docs`` has ``doc_id`` and ``text``. ``templates`` lists licenses and wordings of
-    three or more words. A text holds a license when one window contains at least
-    ``min_share`` of a wording's three-word shingles; case and marks are ignored.
+    ``docs`` has ``doc_id`` and ``text``. ``wordings`` lists licenses, wordings of three
+    or more words, and marks: phrases of three or more words from the wording. A text
+    holds a wording where all its marks and at least ``min_share`` of its three-word
+    shingles stand together; case and punctuation are ignored. Of wordings that share
+    most of their place in a text, only the one with the most shingles there counts.
 
     Returns ``doc_id, license, share`` (the best one) and ``word``, the number of the
     word (from 0) where that match starts; one row per document and license.
@@ -72,42 +48,45 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     a doc_id count as one document.
     """
     spark = docs.sparkSession
-    wordings = (spark.createDataFrame(templates or TEMPLATES, "license string, wording string")
-                .withColumn("_words", _words(F.col("wording")))
-                .withColumn("shingles", F.array_compact(F.array_distinct(_shingles(F.col("_words")))))
-                .select("license", "shingles", F.size("_words").alias("length")).where("size(shingles) > 0").collect())
-    known = sorted({s for w in wordings for s in w["shingles"]})
+    listed = [(i, *w) for i, w in enumerate(common_wordings() if wordings is None else wordings)]
+    marks = F.flatten(F.transform("marks", lambda m: F.array_compact(_shingles(_words(m)))))
+    split = _computed(spark.createDataFrame(listed, "wording int, license string, text string, marks array<string>"),
+                      "_words", _words(F.col("text")))
+    # The last shingle of the marks mostly holds the version, so it is the rarest.
+    known = (_computed(_computed(split, "_all", _shingles(F.col("_words"))), "_marks", marks)
+             .select("wording", "license", F.size("_words").alias("length"), F.col("_marks").alias("marks"),
+                     F.array_compact(F.array_distinct("_all")).alias("wanted"), F.try_element_at("_marks", F.lit(-1)).alias("anchor"),
+                     F.array_position("_all", F.try_element_at("_marks", F.lit(-1))).alias("at"))
+             .where("at > 0").collect())
     if not known:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("share"), F.lit(0).alias("word")).limit(0)
-    scales = sorted({2 ** ceil(log2(w["length"])) for w in wordings})
-    bands = max(bands_for(c // 2 + 1, c * 3 // 2, miss) for c in scales)
-    hashed = _computed(_computed(docs.select("doc_id", "text"), "_words", _words(F.col("text"))).drop("text"),
-                       "_all", _shingles(F.col("_words"))).drop("_words")
-    # A window without any shingle of a template cannot match one.
-    near = _computed(hashed, "_near", F.array_compact(F.transform("_all", lambda s, i: F.when(s.isin(known), i)))
-                     ).where("size(_near) > 0")
-
-    def windows(scale: int) -> Column:
-        step, length = scale // 2, scale * 3 // 2
-        # Each hit lies in up to three windows, which start at multiples of the step.
-        starts = F.array_distinct(F.flatten(F.transform("_near", lambda i: F.transform(
-            F.array(*map(F.lit, range(3))), lambda back: F.greatest(F.floor(i / step) - back, F.lit(0)) * step))))
-        return F.transform(starts, lambda s: F.struct(
-            F.lit(scale).alias("scale"), s.alias("start"),
-            F.slice("_all", (s + 1).cast("int"), F.lit(length - SHINGLE_WORDS + 1)).alias("held")))
-
-    cut = near.select("doc_id", F.explode_outer(F.concat(*map(windows, scales))).alias("w")).select("doc_id", "w.*")
-    sets = _computed(cut, "_set", F.array_compact(F.array_distinct("held")))
-    posted = sets.select("*", F.posexplode_outer(_lowest(F.col("_set"), bands)).alias("band", "value"))
-    signatures = (spark.createDataFrame([(w["license"], w["shingles"], 2 ** ceil(log2(w["length"]))) for w in wordings],
-                                        "license string, wanted array<bigint>, scale int")
-                  .select("*", F.posexplode(_lowest(F.col("wanted"), bands)).alias("band", "value")))
-    share = F.size(F.array_intersect("_set", "wanted")) / F.size("wanted")
-    first = F.array_position(F.transform("held", lambda s: F.coalesce(F.array_contains("wanted", s), F.lit(False))), F.lit(True))
-    return (posted.join(F.broadcast(signatures), ["scale", "band", "value"])
-            .select("doc_id", "license", share.alias("share"), (F.col("start") + first - 1).alias("word"))
-            .where(F.col("share") >= min_share).groupBy("doc_id", "license")
-            .agg(F.max(F.struct("share", (-F.col("word")).alias("before"))).alias("best"))
+    table = spark.createDataFrame(known, "wording int, license string, length int, marks array<bigint>, wanted array<bigint>, "
+                                         "anchor bigint, at bigint")
+    anchors = sorted({w["anchor"] for w in known})
+    hashed = _computed(_computed(docs.select("doc_id", "text", F.xxhash64("text").alias("copy")), "_words", _words(F.col("text")))
+                       .drop("text"), "_all", _shingles(F.col("_words"))).drop("_words")
+    near = _computed(hashed, "_near", F.array_compact(F.transform("_all", lambda s, i: F.when(
+        s.isin(anchors), F.struct(i.alias("i"), s.alias("anchor")))))).where("size(_near) > 0")
+
+    # A changed wording may be longer than the listed one, on either side of the anchor.
+    slack = F.floor(F.col("length") * (1 / min_share - 1))
+    start = F.greatest(F.col("i") - F.col("at") + 1 - slack, F.lit(0))
+    end = F.col("i") - F.col("at") + 1 + F.col("length") + slack
+    cut = (near.select("doc_id", "copy", "_all", F.explode("_near").alias("_n")).select("doc_id", "copy", "_all", "_n.*")
+           .join(F.broadcast(table), "anchor")
+           .select("doc_id", "copy", "i", "wording", "license", "marks", "wanted", start.cast("int").alias("start"),
+                   F.slice("_all", (start + 1).cast("int"), (end - start).cast("int")).alias("held")))
+    matches = (_computed(cut.where(F.size(F.array_except("marks", "held")) == 0), "found",
+                         F.size(F.array_intersect("held", "wanted")))
+               .withColumn("share", F.col("found") / F.size("wanted")).where(F.col("share") >= min_share))
+    wanted = table.select("wording", F.explode("wanted").alias("shingle"))
+    places = (matches.select("doc_id", "copy", "start", F.struct("found", "share", "wording", "i", "license").alias("match"),
+                             "wording", F.posexplode("held").alias("offset", "shingle"))
+              .join(F.broadcast(wanted), ["wording", "shingle"])
+              .groupBy("doc_id", "copy", (F.col("start") + F.col("offset")).alias("word")).agg(F.max("match").alias("match")))
+    return (places.groupBy("doc_id", "copy", "match").agg(F.count("*").alias("won"), F.min("word").alias("word"))
+            .where(F.col("won") * 2 >= F.col("match.found")).groupBy("doc_id", "match.license")
+            .agg(F.max(F.struct("match.share", (-F.col("word")).alias("before"))).alias("best"))
             .select("doc_id", "license", "best.share", (-F.col("best.before")).alias("word")))
 
 

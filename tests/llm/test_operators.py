@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from llm.graph import components
 from llm.languages import fit_language_model, identify_languages
+from llm.license_wordings import common_wordings
 from llm.licenses import find_licenses
 from llm.line_runs import drop_repeated_runs
 from llm.mixing import mix_sources
@@ -113,6 +114,32 @@ def test_licenses(spark, odd):
     assert find_licenses(odd).count() == 0 and find_licenses(odd.limit(0)).count() == 0
 
 
+def test_license_versions_and_texts(spark):
+    """Made-up notices, and known texts with some words changed."""
+    texts = {name: text for name, text, _ in common_wordings() if len(text) > 900}
+    changed = {name: " ".join(w if i % 40 != 7 else "changed" for i, w in enumerate(texts[name].split()))
+               for name in ["GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-3-Clause", "BSD-2-Clause", "MIT"]}
+    header = ("# This program is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {}General "
+              "Public License as\n# published by the Free Software Foundation; either version {} of the\n# License, or any later version.")
+    cases = [
+        ("This work is licensed under the GNU General Public License, version 2", {"GPL-2.0"}),
+        ("This work is licensed under the GNU Lesser General Public License, version 3", {"LGPL-3.0"}),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", {"CC-BY-NC-SA-4.0"}),
+        ("Licensed under CC BY 4.0. Code is under the MIT license.", {"CC-BY-4.0", "MIT"}),
+        (header.format("", 3), {"GPL-3.0"}), (header.format("", 2), {"GPL-2.0"}), (header.format("Lesser ", 2.1), {"LGPL-2.1"}),
+        (header.format("Affero ", 3), {"AGPL-3.0"}),
+        ("subject to the terms of the Mozilla Public License, v. 2.0. If a copy", {"MPL-2.0"}),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+         "that the above copyright notice and this permission notice appear in all copies.", {"ISC"}),
+        ("The general public may license version 3 of the work", set()),
+        *((f"{PASSAGE} {text} {PASSAGE}", {name}) for name, text in [*texts.items(), *changed.items()]),
+    ]
+    found = {i: set() for i in range(len(cases))}
+    for r in find_licenses(rows(spark, [text for text, _ in cases])).collect():
+        found[r.doc_id].add(r.license)
+    assert [(text[:80], found[i]) for i, (text, _) in enumerate(cases)] == [(text[:80], names) for text, names in cases]
+
+
 def test_fuzzy_lexicon_equals_edit_distance():
     lexicon = FuzzyLexicon(["idiot", "worthless", "bad", "moron", "stem*"])
     cases = {"idiot": ("idiot", 0), "id1ot": ("idiot", 1), "idot": ("idiot", 1), "iidiot": ("idiot", 1), "idoit": None,
