@@ -15,6 +15,8 @@ from readerlens.operators.ranking import top_k_within
 MAX_PIVOTS = 256
 # Candidates that one task compares with its queries at a time.
 BLOCK_ROWS = 20_000
+# Queries that one task holds at a time.
+BLOCK_QUERIES = 20_000
 
 _RESULT = "query_id bigint, vec_id bigint, score bigint"
 
@@ -64,6 +66,39 @@ def needed_groups(pivots: np.ndarray, query_radius: np.ndarray, radius: np.ndarr
     return needed & (rows > 0)
 
 
+def blocks_of(rows: DataFrame, sent: list[tuple[int, int, int]], held: dict[tuple[int, int], int],
+              asking: dict[tuple[int, int], int]) -> tuple[DataFrame, DataFrame]:
+    """The queries and the candidates of each block pair, under ``length, to, block, part``.
+
+    ``sent`` lists which group's queries go to which group, as ``(length, group, to)``;
+    ``held`` and ``asking`` count the rows and queries of each ``(length, group)``. The
+    candidates of a group are cut into blocks and the queries sent there into parts,
+    both by a hash of the id, and every block meets every part.
+    """
+    arriving: dict[tuple[int, int], int] = {}
+    for length, group, to in sent:
+        arriving[length, to] = arriving.get((length, to), 0) + asking[length, group]
+    cuts = {g: (1 + held[g] // BLOCK_ROWS, 1 + n // BLOCK_QUERIES) for g, n in arriving.items()}
+    spark = rows.sparkSession
+    route = spark.createDataFrame([(length, group, to, *cuts[length, to]) for length, group, to in sent],
+                                  "length int, group bigint, to bigint, blocks int, parts int")
+    targets = spark.createDataFrame([(*g, *cut) for g, cut in cuts.items()], "length int, group bigint, blocks int, parts int")
+
+    def share_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    # toDF names the columns anew, so that the two sides of the join can be told apart.
+    names = ["length", "to", "block", "part", "vec_id", "v"]
+    queries = (rows.where("is_query").join(F.broadcast(route), ["length", "group"])
+               .select("length", "to", each("blocks"), share_of("parts"), "vec_id", "v").toDF(*names))
+    data = (rows.join(F.broadcast(targets), ["length", "group"])
+            .select("length", "group", share_of("blocks"), each("parts"), "vec_id", "v").toDF(*names))
+    return queries, data
+
+
 def nearest_rows(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` highest inner products of each query vector with all other rows.
 
@@ -72,8 +107,8 @@ def nearest_rows(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     Rows are grouped by their nearest pivot, drawn from the rows. Group radii bound
     the scores between groups, and a query is sent only to the groups that can hold
-    one of its results, each cut into blocks of ``BLOCK_ROWS`` rows or so, so that a
-    crowded group is solved by many tasks. Returns ``query_id, rank, vec_id, score``;
+    one of its results. Rows and queries of a group are cut into blocks of bounded size,
+    so that a crowded group is solved by many tasks. Returns ``query_id, rank, vec_id, score``;
     ties go to the smaller vec_id, and a query with fewer candidates has fewer rows.
     """
     spark = vectors.sparkSession
@@ -100,27 +135,18 @@ def nearest_rows(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     rows = stored(vectors.mapInPandas(assign, "vec_id bigint, v array<bigint>, is_query boolean, length int, "
                                               "group bigint, distance double"), "vectors")
     summary = rows.groupBy("length", "group").agg(
-        F.count("*").alias("rows"), F.max("distance").alias("radius"),
+        F.count("*").alias("rows"), F.count_if("is_query").alias("queries"), F.max("distance").alias("radius"),
         F.max(F.when(F.col("is_query"), F.col("distance"))).alias("query_radius")).toPandas()
-    routes = []
+    sent = []
     for d, own in summary.groupby("length"):
         p = pivots.get(int(d), np.zeros((1, int(d))))
         s = own.set_index("group").reindex(range(len(p)))
         needed = needed_groups(p, s["query_radius"].fillna(0).to_numpy(), s["radius"].fillna(0).to_numpy(),
                                s["rows"].fillna(0).to_numpy(), k)
         for i in np.flatnonzero(s["query_radius"].notna()):
-            routes += [(int(d), int(i), int(j), int(block)) for j in np.flatnonzero(needed[i])
-                       for block in range(1 + int(s["rows"][j]) // BLOCK_ROWS)]
-    route = spark.createDataFrame(routes, "length int, group bigint, to bigint, block int")
-    blocks = F.floor(F.col("rows") / BLOCK_ROWS) + 1
-    sizes = spark.createDataFrame([(int(r.length), int(r.group), int(r.rows)) for r in summary.itertuples()],
-                                  "length int, group bigint, rows bigint")
-    data = (rows.join(F.broadcast(sizes), ["length", "group"])
-            .select("length", F.col("group").alias("to"), F.pmod(F.xxhash64("vec_id"), blocks).cast("int").alias("block"),
-                    "vec_id", "v"))
-    # toDF names the columns anew, so that the two sides of the join can be told apart.
-    queries = (rows.where("is_query").join(F.broadcast(route), ["length", "group"])
-               .select("length", "to", "block", "vec_id", "v").toDF("length", "to", "block", "vec_id", "v"))
+            sent += [(int(d), int(i), int(j)) for j in np.flatnonzero(needed[i])]
+    groups = [(int(r.length), int(r.group)) for r in summary.itertuples()]
+    queries, data = blocks_of(rows, sent, dict(zip(groups, map(int, summary["rows"]))), dict(zip(groups, map(int, summary["queries"]))))
 
     def solve(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -134,7 +160,7 @@ def nearest_rows(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                     out += zip([q] * len(best), ids[best], scores[best])
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
 
-    key = ["length", "to", "block"]
+    key = ["length", "to", "block", "part"]
     found = queries.groupBy(*key).cogroup(data.groupBy(*key)).applyInPandas(solve, _RESULT)
     return top_k_within(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k).select(
         "query_id", "rank", "vec_id", "score")
