@@ -28,7 +28,7 @@ def whole_components(embedding: Column, factor: int) -> Column:
     return F.when(finite & (F.size(x) > 0), F.transform(x, lambda v: F.floor(v * factor).cast("bigint")))
 
 
-def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def inner_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Inner products of whole numbers; in floating point only where that is exact."""
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * queries.shape[1]
     if largest < 2 ** 53:
@@ -36,7 +36,7 @@ def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return queries @ rows.T
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+def best_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of the k highest scores, ties to the smaller id."""
     if len(scores) > k:
         at = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
@@ -154,9 +154,9 @@ def nearest_rows(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             x, ids = np.stack(held["v"].to_numpy()), held["vec_id"].to_numpy()
             for a in range(0, len(wanted), 256):
                 part = wanted.iloc[a:a + 256]
-                for q, scores in zip(part["vec_id"], _products(np.stack(part["v"].to_numpy()), x)):
+                for q, scores in zip(part["vec_id"], inner_products(np.stack(part["v"].to_numpy()), x)):
                     others = np.flatnonzero(ids != q)
-                    best = others[_best(scores[others], ids[others], k)]
+                    best = others[best_rows(scores[others], ids[others], k)]
                     out += zip([q] * len(best), ids[best], scores[best])
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
 
