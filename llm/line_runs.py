@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from llm.tables import documents, stored
+from llm.tables import documents, split_by_keys, stored
 
 _ROW = ["doc_id", "text_hash"]
 
@@ -94,19 +94,22 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
             .groupBy(*_ROW).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs")))
 
 
-def drop_repeated_runs(docs: DataFrame, min_words: int = 50, count_column: str | None = "deleted_lines") -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, min_words: int = 50, count_column: str | None = "deleted_lines",
+                       keep_emptied: bool = True) -> DataFrame:
     """Delete later repeats of line runs from the texts of ``docs``.
 
     A run is a stretch of consecutive equal lines (surrounding white space aside,
     blank lines ignored) of ``min_words`` or more words in all. Its first occurrence,
     by doc_id and line, stays whole. Every row and column is kept; a text that
-    loses all its lines becomes empty, and a null text stays null. Equal rows are
-    one document. ``count_column``, unless None, tells the lines deleted, in place of any
+    loses all its lines becomes empty, or its row is dropped without ``keep_emptied``.
+    Null texts, and those that were empty before, stay as they are. Equal rows are one document. ``count_column``, unless None, tells the lines deleted, in place of any
     column of that name.
     """
     runs = stored(repeated_runs(docs, min_words), "runs")
+    # Few texts hold a repeated run; only those are shuffled to meet their runs.
+    whole, cut = split_by_keys(docs, F.xxhash64("doc_id", F.xxhash64("text")), runs.select(F.xxhash64("doc_id", "text_hash").alias("key")))
     # The document travels as one struct, so that its columns may have any name.
-    found = docs.select(F.struct(*docs.columns).alias("row")).join(
+    found = cut.select(F.struct(*docs.columns).alias("row")).join(
         runs, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash")), "left")
     lines = F.split("row.text", "\n")
 
@@ -117,9 +120,15 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50, count_column: str |
 
     kept = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size("runs")), stretch)), "\n")
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(kept).alias("text")
+    if not keep_emptied:
+        found = found.where(F.col("runs").isNull() | kept.rlike(r"\S"))
     deleted = F.coalesce(F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0))
-    columns = [text if c == "text" else F.col(f"row.{c}") for c in docs.columns if c != count_column]
-    return found.select(*columns, *([deleted.alias(count_column)] if count_column else []))
+
+    def counted(rows: DataFrame, of: str, text: Column, deleted: Column) -> DataFrame:
+        columns = [text if c == "text" else F.col(f"{of}`{c}`") for c in docs.columns if c != count_column]
+        return rows.select(*columns, *([deleted.alias(count_column)] if count_column else []))
+
+    return counted(whole, "", F.col("text"), F.lit(0)).unionByName(counted(found, "row.", text, deleted))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.graph import components
-from llm.tables import documents, stored
+from llm.tables import documents, split_by_keys, stored
 from llm.text import LOWER, hash_spans, mix, shingles, slices, split_spans, text_buffer
 
 # Hash functions whose smallest values documents are posted under.
@@ -238,10 +238,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
     """The documents of ``docs`` with one left of each near-duplicate group, the one
     with the smallest doc_id. Rows without a doc_id stay. All columns are kept."""
-    others = (near_duplicates(docs, **options).where("doc_id != component_id").select("doc_id").distinct())
+    found = stored(near_duplicates(docs, **options).where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("component_id").alias("kept"), F.count("*").alias("rows")).where("rows > 1 or kept != doc_id"), "copies")
+    # Only documents that are copies, or have several rows, are shuffled.
+    whole, copies = split_by_keys(docs, F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), found.select("doc_id"))
+    others = found.where("kept != doc_id").select("doc_id")
     own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (docs.join(others, "doc_id", "left_anti").withColumn("_unnamed_row", own)
-            .dropDuplicates(["doc_id", "_unnamed_row"]).drop("_unnamed_row").select(*docs.columns))
+    return whole.unionByName(copies.join(others, "doc_id", "left_anti").withColumn("_unnamed_row", own)
+                             .dropDuplicates(["doc_id", "_unnamed_row"]).select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
