@@ -1,7 +1,8 @@
 """A training corpus from raw documents: filtered, deduplicated, mixed and packed.
 
 Each stage takes the documents that the stage before it kept, and its result is
-stored before the next one reads it.
+stored before the next one reads it. Documents with a null or empty text, source or
+doc_id pass the filters; only packing and mixing leave out what holds no text to repeat.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete line runs that an earlier document holds; ``n_chars`` follows the text."""
-    return with_lengths(drop_repeated_runs(docs, count_column=None))
+    """Delete line runs that an earlier document holds; ``n_chars`` follows the text.
+
+    A document with nothing else in it is dropped, as a copy would be."""
+    return with_lengths(drop_repeated_runs(docs, count_column=None, keep_emptied=False))
 
 
 def with_lengths(docs: DataFrame) -> DataFrame:
