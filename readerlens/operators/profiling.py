@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from readerlens.operators.common import scalar_row
-from readerlens.operators.ranking import global_row_number, top_k_within
+from readerlens.operators.ranking import top_k_within
+from readerlens.operators.selection import group_sizes, values_at
 
 
 def table_shape(df: DataFrame, table_name: str) -> DataFrame:
@@ -27,28 +28,21 @@ def table_shape(df: DataFrame, table_name: str) -> DataFrame:
                        F.col("non_null").cast("bigint"), F.col("__rows").cast("bigint").alias("rows"))
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
-    """Linear-interpolated quantiles at positions p * (n - 1) of the sorted values.
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Linear-interpolated quantiles at positions p * (n - 1) of each column's sorted values.
 
-    The values are numbered by a distributed global sort; only the two rows
-    around each position reach the driver, so no task holds all values.
+    The values at those positions are found by counting, all columns at once; nothing is sorted.
     """
-    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = vals.count()
-    if n == 0:
-        return [None for _ in probs]
-    wanted = set()
-    for p in probs:
-        h = p * (n - 1)
-        wanted.update({int(math.floor(h)) + 1, int(math.ceil(h)) + 1})
-    numbered = global_row_number(vals, [F.col("v").asc()], "rn")
-    at = {r["rn"]: r["v"] for r in numbered.where(F.col("rn").isin(sorted(wanted))).collect()}
-    out = []
-    for p in probs:
-        h = p * (n - 1)
-        lo, hi = at[int(math.floor(h)) + 1], at[int(math.ceil(h)) + 1]
-        out.append(lo + (h - math.floor(h)) * (hi - lo))
-    return out
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "g", "v").where(F.col("v").isNotNull())
+    sizes = group_sizes(values, "g")
+    spots = {c: [p * (sizes[c] - 1) for p in probs] for c in cols if c in sizes}
+    places = values_at(values, {c: [f(h) + 1 for h in spots[c] for f in (math.floor, math.ceil)] for c in spots})
+
+    def between(c: str, h: float) -> float:
+        low, high = places[c, math.floor(h) + 1].value, places[c, math.ceil(h) + 1].value
+        return low + (h - math.floor(h)) * (high - low)
+
+    return {c: [between(c, h) for h in spots[c]] if c in spots else [None] * len(probs) for c in cols}
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -61,9 +55,9 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
                  F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
                  F.max(x).alias(f"{c}__max")]
     row = df.agg(*aggs).first()
-    rows = []
+    rows, quartiles = [], exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     for c in cols:
-        q = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+        q = quartiles[c]
         rows.append((c, int(row[f"{c}__count"]), row[f"{c}__mean"], row[f"{c}__std"], row[f"{c}__min"],
                      q[0], q[1], q[2], row[f"{c}__max"]))
     stats = spark.createDataFrame(rows, "column_name string, count bigint, mean double, std double, "
