@@ -18,6 +18,8 @@ SCHEMA = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequen
           "token_ids binary")
 # Tokens whose documents are sorted together before they are placed.
 PLACED_TOGETHER = 4_000_000
+# Bytes of text that are encoded at a time; more only takes more memory.
+ENCODED_BYTES = 400_000
 
 
 class OpenWindows:
@@ -112,7 +114,7 @@ def pack(docs: DataFrame, definition: str, length: int = 4096, end_id: int = 2)
                     names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
 
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", ENCODED_BYTES):
                 ids, at = tokenizer.encode(*text_buffer(rows.column("text")))
                 ids = np.insert(ids, at[1:], end_id).astype("<u4")
                 at = at + np.arange(len(at))
