@@ -162,10 +162,13 @@ def standard_features(train: DataFrame, rows: DataFrame, features: list[str], na
     A null becomes the mean; a feature that is constant or wholly null in ``train`` is 0 everywhere.
     """
     value = {f: F.col(f).cast("double") for f in features}
-    stats = train.agg(*[g(value[f]).alias(f"{g.__name__}_{i}") for i, f in enumerate(features) for g in (F.avg, F.stddev_pop, F.min, F.max)]).first()
+    stats = train.agg(F.count(F.lit(1)).alias("rows"), *[g(value[f]).alias(f"{g.__name__}_{i}") for i, f in enumerate(features)
+                                                        for g in (F.count, F.avg, F.var_pop, F.min, F.max)]).first()
     scaled = []
     for i, f in enumerate(features):
-        mean, deviation, low, high = (stats[f"{g}_{i}"] for g in ("avg", "stddev_pop", "min", "max"))
+        known, mean, variance, low, high = (stats[f"{g}_{i}"] for g in ("count", "avg", "var_pop", "min", "max"))
+        # Nulls at the mean add rows but no deviation.
+        deviation = (variance * known / stats["rows"]) ** 0.5 if known else 0.0
         scaled.append(F.coalesce((value[f] - mean) / deviation, F.lit(0.0)) if low != high and deviation else F.lit(0.0))
     return rows.withColumn(name, F.array(*scaled))
 

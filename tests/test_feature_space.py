@@ -46,7 +46,7 @@ def test_regression_on_chosen_features(spark):
     for f in ["age", "mean", "n"]:
         known = [r[columns[f]] for r in rows[:60] if r[columns[f]] is not None]
         mean = sum(known) / len(known)
-        deviation = (sum((v - mean) ** 2 for v in known) / len(known)) ** 0.5
+        deviation = (sum((v - mean) ** 2 for v in known) / 60) ** 0.5  # nulls stand at the mean
         for r in rows:
             v = r[columns[f]]
             scaled[r[0]].append(0.0 if v is None else (v - mean) / deviation)
