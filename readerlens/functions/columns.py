@@ -65,6 +65,13 @@ def isbn10_valid(isbn: Column) -> Column:
     return F.coalesce(shape & (F.pmod(total, F.lit(11)) == 0), F.lit(False))
 
 
+def isbn10_check(digits: Column) -> Column:
+    """The check character that makes nine digits a valid ISBN-10."""
+    total = sum(((10 - i) * F.substring(digits, i + 1, 1).try_cast("int") for i in range(9)), F.lit(0))
+    check = F.pmod(-total, F.lit(11))
+    return F.when(check == 10, F.lit("X")).otherwise(check.cast("string"))
+
+
 def numeric_key(text: Column) -> Column:
     """Drop ASCII letters and read the rest as a long; null when nothing numeric is left."""
     stripped = F.regexp_replace(text, "[A-Za-z]", "")
