@@ -113,18 +113,24 @@ def cold_start_recommendations(spark: SparkSession, data_dir: str, damping: floa
                                 damping, min_history, n)
 
 
+def one_source_each(cleaned: DataFrame, users: DataFrame, pooled: DataFrame, popular_items: DataFrame,
+                    min_history: int = 5) -> DataFrame:
+    """The pooled items of registered readers with history, and the popular items of the rest.
+
+    ``popular_items`` holds no reader with ``min_history`` ratings or more."""
+    columns = ["user_id", "rank", "item_id", "score"]
+    hist = cleaned.groupBy("user_id").count().where(F.col("count") >= min_history).select("user_id")
+    warm = users.select("user_id").join(hist, "user_id", "left_semi")
+    return (pooled.join(warm, "user_id", "left_semi").select(*columns, F.lit("neighbors").alias("source"))
+            .unionByName(popular_items.select(*columns, F.lit("popular").alias("source"))))
+
+
 def hybrid_recommendations(spark: SparkSession, data_dir: str, min_history: int = 5, n: int = 10
                            ) -> DataFrame:
     """Neighbor-pooled items for readers with history, popular items for the rest."""
-    c = _cleaned(spark, data_dir)
-    users = read_table(spark, data_dir, "users_raw").select("user_id")
-    hist = c.groupBy("user_id").count().where(F.col("count") >= min_history).select("user_id")
-    warm = users.join(hist, "user_id", "left_semi")
-    nb = recommend_top_items(spark, data_dir, 10, n).join(warm, "user_id", "left_semi")
-    cold = cold_start_recommendations(spark, data_dir, 10.0, min_history, n)
-    return (nb.select("user_id", "rank", "item_id", "score", F.lit("neighbors").alias("source"))
-            .unionByName(cold.select("user_id", "rank", "item_id", "score",
-                                     F.lit("popular").alias("source"))))
+    return one_source_each(_cleaned(spark, data_dir), read_table(spark, data_dir, "users_raw"),
+                           recommend_top_items(spark, data_dir, 10, n),
+                           cold_start_recommendations(spark, data_dir, 10.0, min_history, n), min_history)
 
 
 def rating_pivot(spark: SparkSession, data_dir: str, items: list[str] | None = None,
