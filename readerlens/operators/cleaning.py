@@ -69,14 +69,23 @@ def parse_years(fixed: DataFrame) -> DataFrame:
     return fixed.withColumn("pub_year", strict_int(F.col("pub_year")))
 
 
-def repair_stats(fixed: DataFrame) -> RepairStats:
-    """One aggregation pass for both means; only two scalars reach the driver."""
-    kept = _year_ok(parse_years(fixed))
+def repair_totals(fixed: DataFrame) -> DataFrame:
+    """Sums and counts behind both means, in one row; totals of disjoint parts add up."""
     a = F.col("age")
-    age_ok = ~F.coalesce((a == 0) | (a > MAX_AGE), F.lit(False))
-    row = kept.agg(F.avg("pub_year").alias("y"), F.avg(F.when(age_ok, a)).alias("a")).first()
-    trunc = (lambda v: None if v is None else int(v))
-    return RepairStats(trunc(row["y"]), trunc(row["a"]))
+    age = F.when(~F.coalesce((a == 0) | (a > MAX_AGE), F.lit(False)), a)
+    return _year_ok(parse_years(fixed)).agg(*[f(c).cast("bigint").alias(name) for name, f, c in [
+        ("year_sum", F.sum, F.col("pub_year")), ("years", F.count, F.col("pub_year")),
+        ("age_sum", F.sum, age), ("ages", F.count, age)]]).na.fill(0)
+
+
+def repair_means(totals: dict[str, int]) -> RepairStats:
+    return RepairStats(*[int(totals[s] / totals[n]) if totals[n] else None
+                         for s, n in [("year_sum", "years"), ("age_sum", "ages")]])
+
+
+def repair_stats(fixed: DataFrame) -> RepairStats:
+    """One aggregation pass for both means; only four totals reach the driver."""
+    return repair_means(repair_totals(fixed).first().asDict())
 
 
 def repair(fixed: DataFrame, stats: RepairStats) -> DataFrame:
