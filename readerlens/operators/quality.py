@@ -14,19 +14,23 @@ def _flags(df: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
     return df.join(known_books, "isbn", "left").join(known_users, "user_id", "left")
 
 
+# Most copies of a line that one row stands for while copies are spread over tasks.
+COPIES_PER_ROW = 10_000
+
+
 def quarantine_lines(ratings: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
     """Every rating line with ``reason``: null when accepted, else why it is quarantined.
 
     Reasons, first that applies: null_rating, bad_rating, bad_isbn,
     unknown_book, unknown_user, conflict, repeated. Of k identical otherwise
-    accepted lines one is accepted and k - 1 are 'repeated'. The kept copy is
-    the one with the smallest scan-order row id, so a hot group of copies is
-    handled by a grouped min and a skew-split join, never by one task.
+    accepted lines one is accepted and k - 1 are 'repeated'. Identical lines are
+    counted first and judged once; a line with very many copies is written by many tasks.
     """
-    r = ratings.select("user_id", "isbn", "rating").withColumn("_rid", F.monotonically_increasing_id())
-    conflicts = (ratings.where(F.col("rating").isNotNull()).groupBy("user_id", "isbn")
-                 .agg((F.count_distinct("rating") > 1).alias("_conflict")))
-    flagged = _flags(r, books, users).join(conflicts, ["user_id", "isbn"], "left")
+    keys = ["user_id", "isbn", "rating"]
+    lines = ratings.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    conflicts = (lines.where(F.col("rating").isNotNull()).groupBy("user_id", "isbn")
+                 .agg((F.count(F.lit(1)) > 1).alias("_conflict")))
+    flagged = _flags(lines, books, users).join(conflicts, ["user_id", "isbn"], "left")
     rating = F.col("rating")
     reason = (F.when(rating.isNull(), "null_rating")
               .when(~rating.between(0, 10), "bad_rating")
@@ -34,14 +38,14 @@ def quarantine_lines(ratings: DataFrame, books: DataFrame, users: DataFrame) ->
               .when(F.col("_book").isNull(), "unknown_book")
               .when(F.col("_user").isNull(), "unknown_user")
               .when(F.coalesce(F.col("_conflict"), F.lit(False)), "conflict"))
-    staged = flagged.withColumn("reason", reason).select("user_id", "isbn", "rating", "_rid", "reason")
-    keys = ["user_id", "isbn", "rating"]
-    first = (staged.where(F.col("reason").isNull()).groupBy(*keys)
-             .agg(F.min("_rid").alias("_first")))
-    resolved = staged.join(first, keys, "left").withColumn(
-        "reason", F.when(F.col("reason").isNull() & (F.col("_rid") != F.col("_first")), "repeated")
-        .otherwise(F.col("reason")))
-    return resolved.select(*keys, "reason")
+    judged = flagged.select(*keys, reason.alias("reason"), "_copies")
+    once = judged.select(*keys, "reason")
+    more = judged.where("_copies > 1").select(
+        *keys, F.coalesce("reason", F.lit("repeated")).alias("reason"), (F.col("_copies") - 1).alias("_more"))
+    chunks = more.withColumn("_from", F.explode(F.expr(f"sequence(0, _more - 1, {COPIES_PER_ROW})"))).withColumn(
+        "_n", F.least(F.lit(COPIES_PER_ROW), F.col("_more") - F.col("_from")).cast("int")).repartition(*keys, "_from")
+    copies = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    return once.unionByName(copies.select(*keys, "reason"))
 
 
 def validate_pairs(pairs: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:

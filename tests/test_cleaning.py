@@ -50,3 +50,15 @@ def test_added_rows_and_earlier_output_are_noticed(spark):
     run_prepare(spark, root, f"{root}/out")
     use_prepared(spark, root, f"{root}/out")
     assert prepared(spark, root).output_dir == f"{root}/out"
+
+
+def test_every_copy_of_a_line_is_kept_or_quarantined(spark, monkeypatch):
+    from readerlens.operators import quality
+    monkeypatch.setattr(quality, "COPIES_PER_ROW", 3)
+    # Made-up lines: 11 copies of a good one and 8 of one without a rating.
+    lines = spark.createDataFrame([(1, "0195153448", 5)] * 11 + [(1, "0195153448", None)] * 8 + [(2, "0195153448", 5)],
+                                  "user_id bigint, isbn string, rating int")
+    judged = quality.quarantine_lines(lines, spark.createDataFrame([("0195153448",)], "isbn string"),
+                                      spark.createDataFrame([(1,)], "user_id bigint"))
+    assert {r["reason"]: r["count"] for r in judged.groupBy("reason").count().collect()} == {
+        None: 1, "repeated": 10, "null_rating": 8, "unknown_user": 1}
