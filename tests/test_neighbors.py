@@ -1,7 +1,9 @@
 import pytest
 from conftest import assert_same_rows, duck, rows_of_spark, sf_dir
+from pyspark.sql import functions as F
 
 from readerlens.operators import similarity
+from readerlens.operators.ranking import top_k_within
 from readerlens.plans import neighbors as jobs
 
 CASES = [
@@ -41,6 +43,24 @@ def test_chunked_pairs_equal_plain_join(spark):
     assert plain == rows_of_spark(similarity.cosine(c, "centered", max_group=1))
 
 
+@pytest.mark.parametrize("searched_cells", [50, 1_000_000])
+def test_most_similar_equals_the_best_of_all_pairs(spark, searched_cells):
+    # Small blocks spread the partners of every reader over several tasks.
+    c = jobs.centered(spark, sf_dir("sf0.01"))
+    pairs = similarity.both_directions(similarity.cosine(c, "centered")).where("sim > 0.1")
+    want = top_k_within(pairs, ["user_id"], [F.col("sim").desc(), F.col("other_id").asc()], 3).drop("rank")
+    got = similarity.most_similar(c, "centered", 3, min_sim=0.1, searched_cells=searched_cells)
+    assert rows_of_spark(got, 9) == rows_of_spark(want, 9)
+
+
+def test_most_similar_shuffles_no_pairs(spark):
+    # Made-up ratings: 20,000 readers of one book would make 200 million pairs.
+    rows = spark.range(1, 20_001).selectExpr("id as user_id", "'A' as item_id", "1 + id % 10 as rating")
+    got = similarity.most_similar(rows, "rating", 2, targets=spark.createDataFrame([(1,), (9_000,)], "user_id bigint"))
+    assert rows_of_spark(got) == [(1, 2, 1.0), (1, 3, 1.0), (9_000, 1, 1.0), (9_000, 2, 1.0)]
+    assert similarity.most_similar(rows, "rating", 2).count() == 40_000
+
+
 def test_targets_restrict_pairs(spark):
     c = jobs.centered(spark, sf_dir("sf0.01"))
     users = [r[0] for r in c.select("user_id").distinct().orderBy("user_id").limit(7).collect()]
