@@ -61,6 +61,22 @@ def test_most_similar_shuffles_no_pairs(spark):
     assert similarity.most_similar(rows, "rating", 2).count() == 40_000
 
 
+PAIR_JOBS = {
+    "capped cosine": lambda rows: similarity.cosine(rows, "rating", max_group=64),
+}
+
+
+@pytest.mark.parametrize("name", PAIR_JOBS)
+def test_pairs_of_readers_are_not_shuffled(spark, capsys, name):
+    # Made-up ratings of two books by the same readers.
+    rows = spark.range(1, 41).selectExpr("id as user_id", "explode(array('A', 'B')) as item_id", "1 + id % 10 as rating")
+    pairs = PAIR_JOBS[name](rows)
+    assert pairs.count() == (39 if name == "cosine of one" else 40 * 39 // 2)
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
 def test_targets_restrict_pairs(spark):
     c = jobs.centered(spark, sf_dir("sf0.01"))
     users = [r[0] for r in c.select("user_id").distinct().orderBy("user_id").limit(7).collect()]
