@@ -64,6 +64,7 @@ def test_most_similar_shuffles_no_pairs(spark):
 PAIR_JOBS = {
     "cosine": lambda rows: similarity.cosine(rows, "rating"),
     "capped cosine": lambda rows: similarity.cosine(rows, "rating", max_group=64),
+    "jaccard": similarity.jaccard,
 }
 
 
