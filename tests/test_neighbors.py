@@ -65,6 +65,7 @@ PAIR_JOBS = {
     "cosine": lambda rows: similarity.cosine(rows, "rating"),
     "capped cosine": lambda rows: similarity.cosine(rows, "rating", max_group=64),
     "jaccard": similarity.jaccard,
+    "pearson": similarity.pearson,
 }
 
 
@@ -79,6 +80,13 @@ def test_pairs_of_readers_are_not_shuffled(spark, capsys, name):
     assert plan.count("Exchange ") == 1 and "Join" not in plan
 
 
+def test_pearson_of_equal_ratings_is_null(spark):
+    # Made-up means of three ratings each, which no double holds exactly.
+    rows = spark.createDataFrame([(u, i, r) for u, rs in enumerate([(22 / 3,) * 3, (5.0, 7.0, 19 / 3), (10.0, 14 / 3, 20 / 3)])
+                                  for i, r in zip("ABC", rs)], "user_id bigint, item_id string, rating double")
+    assert rows_of_spark(similarity.pearson(rows)) == [(0, 1, 3, None), (0, 2, 3, None), (1, 2, 3, -0.998906)]
+
+
 def test_targets_restrict_pairs(spark):
     c = jobs.centered(spark, sf_dir("sf0.01"))
     users = [r[0] for r in c.select("user_id").distinct().orderBy("user_id").limit(7).collect()]
