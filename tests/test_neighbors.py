@@ -66,6 +66,7 @@ PAIR_JOBS = {
     "capped cosine": lambda rows: similarity.cosine(rows, "rating", max_group=64),
     "jaccard": similarity.jaccard,
     "pearson": similarity.pearson,
+    "cosine of one": lambda rows: similarity.cosine(rows, "rating", targets=rows.where("user_id = 1")),
 }
 
 
