@@ -168,3 +168,18 @@ def test_another_process_scores_with_a_stored_model(spark):
     subprocess.run([sys.executable, "-c", code, d, store, f"{store}-scored"], check=True)
     here = jobs.score_requested_pairs(spark, d, store_dir=store)
     assert rows_of_spark(spark.read.parquet(f"{store}-scored")) == rows_of_spark(here)
+
+
+@pytest.mark.parametrize("predict", ["knn_basic"])
+def test_neighbor_scores_shuffle_no_similarities(spark, capsys, predict):
+    from readerlens.operators import scoring, similarity
+    # Made-up ratings: 300 readers agree on two books, and one has rated only the first.
+    cells = spark.range(1, 301).selectExpr("id as user_id", "explode(array('A', 'B')) as item_id", "7D as rating").unionByName(
+        spark.sql("SELECT 1000L AS user_id, 'A' AS item_id, 7D AS rating"))
+    pairs = spark.sql("SELECT 1L AS pair_id, 1000L AS user_id, 'B' AS item_id")
+    near = similarity.nearest_raters(cells, pairs, similarity.msd_measure, 3)
+    assert [tuple(r) for r in near.select("other_id", "sim", "r_vi").orderBy("other_id").collect()] == [
+        (1, 1.0, 7.0), (2, 1.0, 7.0), (3, 1.0, 7.0)]
+    near.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert getattr(scoring, predict)(cells, pairs).first()["estimate"] == pytest.approx(7.0)
