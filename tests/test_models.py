@@ -170,7 +170,7 @@ def test_another_process_scores_with_a_stored_model(spark):
     assert rows_of_spark(spark.read.parquet(f"{store}-scored")) == rows_of_spark(here)
 
 
-@pytest.mark.parametrize("predict", ["knn_basic"])
+@pytest.mark.parametrize("predict", ["knn_basic", "user_based"])
 def test_neighbor_scores_shuffle_no_similarities(spark, capsys, predict):
     from readerlens.operators import scoring, similarity
     # Made-up ratings: 300 readers agree on two books, and one has rated only the first.
