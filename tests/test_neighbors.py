@@ -81,6 +81,13 @@ def test_pairs_of_readers_are_not_shuffled(spark, capsys, name):
     assert plan.count("Exchange ") == 1 and "Join" not in plan
 
 
+def test_most_similar_among_some_readers(spark):
+    # Made-up ratings: readers 1 to 6 agree, but only 4 and 6 are compared with.
+    rows = spark.range(1, 7).selectExpr("id as user_id", "'A' as item_id", "7 as rating")
+    got = similarity.most_similar(rows, "rating", 2, among=rows.where("user_id IN (4, 6)"))
+    assert [r[:2] for r in rows_of_spark(got)] == [(1, 4), (1, 6), (2, 4), (2, 6), (3, 4), (3, 6), (4, 6), (5, 4), (5, 6), (6, 4)]
+
+
 def test_pearson_of_equal_ratings_is_null(spark):
     # Made-up means of three ratings each, which no double holds exactly.
     rows = spark.createDataFrame([(u, i, r) for u, rs in enumerate([(22 / 3,) * 3, (5.0, 7.0, 19 / 3), (10.0, 14 / 3, 20 / 3)])
