@@ -1,7 +1,8 @@
+import re
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, duck, sf_dir
+from conftest import assert_same_rows, duck, rows_of_spark, sf_dir
 
 from readerlens.plans import cleaning as jobs
 
@@ -62,3 +63,27 @@ def test_every_copy_of_a_line_is_kept_or_quarantined(spark, monkeypatch):
                                       spark.createDataFrame([(1,)], "user_id bigint"))
     assert {r["reason"]: r["count"] for r in judged.groupBy("reason").count().collect()} == {
         None: 1, "repeated": 10, "null_rating": 8, "unknown_user": 1}
+
+
+def test_ratings_are_not_shuffled_with_catalog_texts(spark, monkeypatch, capsys):
+    from readerlens.operators.cleaning import join_raw
+    # Made-up tables with unknown books and readers, missing keys and a repeated book.
+    ratings = spark.createDataFrame([(1, "A", 5), (1, "X", 6), (9, "A", 7), (None, "B", 8), (2, None, 9)],
+                                    "user_id bigint, isbn string, rating int")
+    books = spark.createDataFrame([(i, t, "a", "2001", "p") for i, t in [("A", "one"), ("A", "two"), ("C", "three"), (None, "four")]],
+                                  "isbn string, title string, author string, pub_year string, publisher string")
+    users = spark.createDataFrame([(1, "x", 30), (3, "y", 40), (None, "z", 50)], "user_id bigint, location string, age int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_raw(ratings, books, users)
+        joined.explain("formatted")
+        got = rows_of_spark(joined.select("user_id", "isbn", "rating", "title", "location"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("title#" in c for c in shuffled) and not any("title#" in c and "rating#" in c for c in shuffled)
+    assert got == sorted([
+        (1, "A", 5, "one", "x"), (1, "A", 5, "two", "x"), (1, "X", 6, None, "x"), (9, "A", 7, "one", None), (9, "A", 7, "two", None),
+        (None, "B", 8, None, None), (2, None, 9, None, None), (None, "C", None, "three", None), (None, None, None, "four", None),
+        (3, None, None, None, "y"), (None, None, None, None, "z")], key=repr)
