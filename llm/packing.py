@@ -123,6 +123,8 @@ def pack(docs: DataFrame, definition: str, length: int = 4096, end_id: int = 2)
                 if held >= PLACED_TOGETHER:
                     yield from placed()
                     waiting, held = [], 0
+            # Both are let go before the next batch arrives.
+            batch = rows = None
         if waiting:
             yield from placed()
 

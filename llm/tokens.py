@@ -12,13 +12,14 @@ import os
 
 import numpy as np
 import pandas as pd
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from llm.text import LOWER, hash_spans
 
 DEFAULT_FILE = "word_bpe_49k.json"
-# Pieces remembered by one Python worker; past it the memory starts afresh.
-REMEMBERED = 3_000_000
+# Pieces remembered by one Python worker; past it the memory starts afresh. The worker keeps them
+# between tasks, and adding to them copies them, so a larger memory costs space and time.
+REMEMBERED = 300_000
 
 _BYTES = np.arange(256)
 _SPACE = np.isin(_BYTES, [0x20, *range(0x09, 0x0E)])
@@ -45,8 +46,9 @@ class BatchTokenizer:
         ids = lambda text: self._exact.encode(text, add_special_tokens=False).ids
         if ids("One two, x1") != [i for part in ("one", "TWO", ",", "x", "1") for i in ids(part)]:
             raise ValueError("the tokenizer must ignore case and white space and split words from marks")
-        self._words = Tokenizer.from_str(definition)
-        self._words.normalizer = normalizers.Sequence([])
+        # It shares the vocabulary, which takes most of a tokenizer's memory.
+        self._words = Tokenizer(self._exact.model)
+        self._words.add_tokens([token for _, token in sorted(self._exact.get_added_tokens_decoder().items())])
         self._words.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self._exact.get_vocab()

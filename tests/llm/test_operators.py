@@ -16,7 +16,7 @@ from llm.nearest import nearest_rows, whole_components
 from llm.packing import pack
 from llm.quality import LineModel, rate_quality
 from llm.token_files import count_tokens
-from llm.tokens import tokenizer_json
+from llm.tokens import BatchTokenizer, tokenizer_json
 from llm.toxicity import FuzzyLexicon, drop_toxic, fit_toxicity_model, score_toxicity
 
 # Extra columns carry names that the operators use themselves.
@@ -190,3 +190,14 @@ def test_nearest_rows(spark):
         best = sorted((-int(s), i) for i, s in enumerate(v @ v[q]) if i != q)[:5]
         expected += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert found == expected
+
+
+def test_tokenizer_forgets_words_before_they_fill_a_worker():
+    tokenizer, exact = BatchTokenizer(tokenizer_json()), Tokenizer.from_str(tokenizer_json())
+    for part in range(6):
+        # Made-up numbers, all different.
+        text = " ".join(f"{part}{i:06}" for i in range(100_000))
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, _ = tokenizer.encode(data, np.array([0, len(data)]))
+        assert len(tokenizer._keys) <= 500_000
+    assert ids.tolist() == exact.encode(text, add_special_tokens=False).ids
