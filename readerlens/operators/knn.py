@@ -1,109 +1,169 @@
 """Exact k-nearest-neighbor regression over two integer features.
 
-Rows live in the plane (user_id, item_key). Within one item_key the distance
-to a query is |user difference| alone, so the k nearest rows of that item
-come from the k distinct users just below and just above the query's user
-in the item's sorted user list. Positions in that list come from the
-distributed global numbering; each query then needs only 2k candidate users
-per item, never a scan of the item.
-
-Pass 1 looks in the query's own item and yields an upper bound R on the
-k-th distance; pass 2 adds the other items whose key lies within R (found by
-an equi-join on key buckets of width max R) and ranks all candidates.
-Squared distances are exact decimals, so cross-item ties are decided
-exactly; ties break by user_id, then item_key, then rating.
+Rows are points of the plane (user_id, item_key). A tree of median splits deals
+them into boxes of a few thousand rows. A query is compared with the rows of its own
+box, and its k-th distance there tells which other boxes can hold a closer row: mostly
+none. So a query meets a few boxes, however many rows and far outliers there are.
+
+Squared distances are compared as whole numbers, so that ties are decided exactly;
+they go to the smaller user_id, then item_key, then rating.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readerlens.operators.common import scalar_row
-from readerlens.operators.ranking import rank_within, top_k_within
-from readerlens.session import checkpoint_root
-
-DEC = "decimal(38,0)"
-
-
-def _sq_dist() -> F.Column:
-    du = F.col("q_user").cast(DEC) - F.col("user_id").cast(DEC)
-    dk = F.col("q_key").cast(DEC) - F.col("item_key").cast(DEC)
-    return du * du + dk * dk
-
-
-def _candidates(train_users: DataFrame, train_rows: DataFrame, probes: DataFrame, k: int,
-                g: list[str]) -> DataFrame:
-    """Rows of the 2k users around each probe's user in the probe's target item.
-
-    probes: qid, q_user, q_key, item_key (the item searched) and the group
-    columns ``g`` naming the training set searched.
-    """
-    lists = g + ["item_key"]
-    train_side = train_users.select(*lists, "user_id", F.lit(0).alias("_probe"),
-                                    F.lit(None).cast("bigint").alias("qid"))
-    probe_side = probes.select(*lists, F.col("q_user").alias("user_id"), F.lit(1).alias("_probe"), "qid")
-    union = rank_within(train_side.unionByName(probe_side), lists,
-                        [F.col("user_id").asc(), F.col("_probe").asc(), F.col("qid").asc()], "_ru")
-    pr = rank_within(probes.select("qid", *lists, "q_user"), lists,
-                     [F.col("q_user").asc(), F.col("qid").asc()], "_rp")
-    ins = (union.where(F.col("_probe") == 1).select("qid", *lists, "_ru")
-           .join(pr.select("qid", *lists, "_rp"), ["qid", *lists])
-           .select("qid", *lists, (F.col("_ru") - F.col("_rp")).alias("_ins")))
-    window = ins.select("qid", *lists, F.explode(F.sequence(
-        F.greatest(F.lit(1), F.col("_ins") - k + 1).cast("bigint"),
-        (F.col("_ins") + k).cast("bigint"))).alias("pos"))
-    users = window.join(train_users.select(*lists, "pos", "user_id"), [*lists, "pos"])
-    rows = users.join(train_rows, [*lists, "user_id"])
-    return rows.join(probes.select("qid", *lists, "q_user", "q_key"), ["qid", *lists])
-
-
-def nearest(train: DataFrame, queries: DataFrame, k: int, group: str | None = None) -> DataFrame:
-    """For each query (qid, q_user, q_key): its k nearest train rows
-    (user_id, item_key, rating) with ``nbr`` = 1..k and squared distance ``d2``.
-
-    With ``group``, train rows and queries carry that column and each query
-    searches only the train rows of its own group, so several training sets
-    (e.g. the folds of a cross-validation) are searched in one pass.
+from readerlens.operators.feature_space import Boxes
+from readerlens.operators.ranking import top_k_within
+from readerlens.session import new_folder
+
+# Rows that a box holds on average, as far as MAX_BOXES allows, and sampled rows for each box.
+BOX_ROWS = 4000
+MAX_BOXES = 8192
+SAMPLED = 16
+# Distances that a task holds at a time.
+COMPARED_AT_ONCE = 2_000_000
+# More than the rounding errors of a squared distance.
+_SLACK = 1 + 1e-9
+
+_NEAR = "near array<struct<high: bigint, low: bigint, user_id: bigint, item_key: bigint, rating: int>>"
+_NEAR_TYPE = pa.list_(pa.struct([("high", pa.int64()), ("low", pa.int64()), ("user_id", pa.int64()),
+                                 ("item_key", pa.int64()), ("rating", pa.int32())]))
+
+
+def _squared(dx: np.ndarray, dy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``dx * dx + dy * dy``, which may exceed 64 bits: how often 2**62 goes into it, and the rest."""
+    high = low = 0
+    for d in (np.abs(dx), np.abs(dy)):
+        a, b = d >> 31, d & (1 << 31) - 1
+        middle = 2 * a * b
+        rest = ((middle & (1 << 31) - 1) << 31) + b * b
+        high = high + a * a + (middle >> 31) + (rest >> 62)
+        low = low + (rest & (1 << 62) - 1)
+    return high + (low >> 62), low & (1 << 62) - 1
+
+
+def _nearest_held(asked: pa.Table, held: pa.Table, k: int, within: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The ``k`` nearest held rows of each query, none beyond the squared distance ``within``, and the squared
+    distance of the k-th, infinite if there are fewer."""
+    qx, qy, q_fold = (asked[c].to_numpy() for c in ("q_user", "q_key", "q_fold"))
+    x, y, rating, fold = (held[c].to_numpy() for c in ("user_id", "item_key", "rating", "fold"))
+    at_once, columns, sizes, last = max(1, COMPARED_AT_ONCE // max(1, len(x))), [], [], np.full(len(qx), np.inf)
+    for a in range(0, len(qx), at_once) if len(x) else ():
+        q = slice(a, a + at_once)
+        d = (x - qx[q, None]).astype(float) ** 2 + (y - qy[q, None]).astype(float) ** 2
+        d[fold == q_fold[q, None]] = np.inf
+        if len(x) >= k:
+            last[q] = np.partition(d, k - 1, axis=1)[:, k - 1]
+        of, row = np.nonzero((d <= np.minimum(last[q], within[q])[:, None] * _SLACK) & np.isfinite(d))
+        high, low = _squared(x[row] - qx[q][of], y[row] - qy[q][of])
+        order = np.lexsort((rating[row], y[row], x[row], low, high, of))
+        n = np.bincount(of, minlength=len(d))
+        order = order[np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n) < k]
+        row = row[order]
+        columns.append((high[order], low[order], x[row], y[row], rating[row]))
+        sizes.append(np.minimum(n, k))
+    if not columns:
+        return pa.array([[]] * len(qx), _NEAR_TYPE), last
+    fields = list(_NEAR_TYPE.value_type)
+    values = pa.StructArray.from_arrays([pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*columns), fields)], fields=fields)
+    ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, values), last
+
+
+class _Plane(Boxes):
+    """Boxes of training rows; ``spare`` counts the rows of each that any query may use, whatever its fold."""
+
+    def others(self, points: np.ndarray, own: int, k: int, last: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The boxes besides ``own`` that may hold a row among the ``k`` nearest of each point, and the squared
+        distance that such a row cannot exceed. ``last`` is that of the k-th row in the own box."""
+        to, within = [], last.copy()
+        for i, p in enumerate(points):
+            if np.isinf(last[i]):  # Boxes that lie wholly within some distance hold k rows together.
+                farthest = (np.maximum(np.abs(self.low - p), np.abs(self.high - p)) ** 2).sum(axis=1)
+                order = np.argsort(farthest)
+                enough = np.searchsorted(np.cumsum(self.spare[order]), k)
+                within[i] = farthest[order[enough]] if enough < len(order) else np.inf
+            gap = (np.maximum(0, np.maximum(self.low - p, p - self.high)) ** 2).sum(axis=1)
+            to.append(self.ids[(gap <= within[i] * _SLACK) & (self.ids != own)])
+        return to, within
+
+
+def _dealt(train: DataFrame, k: int) -> tuple[DataFrame, _Plane]:
+    """The rows that can be among the ``k`` nearest of any query, with their ``box``, and the boxes."""
+    boxes = min(MAX_BOXES, 1 + train.count() // BOX_ROWS)
+    sample = (train.orderBy(F.xxhash64("user_id", "item_key", "rating")).limit(SAMPLED * boxes)
+              .select("user_id", "item_key").collect())
+    plane = _Plane(np.array(sample, float).reshape(-1, 2), boxes)
+    # Of equal points, k rows suffice.
+    rows = top_k_within(train, ["user_id", "item_key", "fold"], [F.col("rating").asc()], k, "_r").drop("_r")
+    path = new_folder(train.sparkSession, "boxes")
+    _boxed(rows, plane, "user_id", "item_key").write.parquet(path)
+    rows = train.sparkSession.read.parquet(path)
+    counts = rows.groupBy("box", "fold").agg(F.count(F.lit(1)).alias("n"), *[
+        F.array(*[f(c).cast("double") for c in ("user_id", "item_key")]).alias(side) for side, f in (("low", F.min), ("high", F.max))])
+    summary = counts.groupBy("box").agg(F.sum("n").alias("n"), F.max(F.when(F.col("fold") >= 0, F.col("n"))).alias("fold"), *[
+        F.array(*[f(F.col(side)[i]) for i in (0, 1)]).alias(side) for side, f in (("low", F.min), ("high", F.max))]).collect()
+    plane.measure(summary)
+    plane.low, plane.high = plane.low.reshape(-1, 2), plane.high.reshape(-1, 2)
+    plane.spare = np.array([r["n"] - (r["fold"] or 0) for r in summary], np.int64)
+    return rows, plane
+
+
+def _boxed(df: DataFrame, plane: _Plane, x: str, y: str) -> DataFrame:
+    def place(batches):
+        for b in batches:
+            points = np.stack([b.column(c).to_numpy(zero_copy_only=False) for c in (x, y)], axis=1).astype(float)
+            yield b.append_column("box", pa.array(plane.of(points)))
+
+    return df.mapInArrow(place, df.withColumn("box", F.lit(0).cast("bigint")).schema)
+
+
+def nearest_lists(train: DataFrame, queries: DataFrame, k: int, fold: str | None = None) -> DataFrame:
+    """``queries`` (qid, q_user, q_key and any other columns) with ``near``: the ``k`` nearest ``train`` rows
+    (user_id, item_key, rating), nearest first. Each also has its squared distance, as ``high`` * 2**62 + ``low``.
+
+    With ``fold``, both tables carry that column (int, not null, from 0), and a query is only compared with rows of
+    other folds. Rows and queries without an item_key, and queries without any row, are left out.
     """
-    g = [group] if group else []
-    train = train.select(*g, "user_id", "item_key", "rating")
-    # At most k rows of one (item, user) can be among any query's neighbors.
-    rows = top_k_within(train, [*g, "item_key", "user_id"], [F.col("rating").asc()], k, "_r").drop("_r")
-    users = rank_within(train.select(*g, "item_key", "user_id").distinct(), [*g, "item_key"],
-                        [F.col("user_id").asc()], "pos")
-    q = queries.select("qid", *g, "q_user", "q_key")
-    order = [F.col("d2").asc(), F.col("user_id").asc(), F.col("item_key").asc(), F.col("rating").asc()]
-
-    own = _candidates(users, rows, q.withColumn("item_key", F.col("q_key")), k, g).withColumn("d2", _sq_dist())
-    bound = top_k_within(own, ["qid"], order, k, "nbr").groupBy("qid").agg(
-        F.max("d2").alias("r2"), F.count(F.lit(1)).alias("n"))
-    items = train.select(*g, "item_key").distinct()
-    # One row per query, read three times below: checkpoint it so the
-    # candidate search behind the bounds runs once.
-    checkpoint_root(q.sparkSession)
-    q = q.join(bound, "qid", "left").checkpoint()
-    width_row = scalar_row(q.where(F.col("n") >= k).agg(F.max(F.sqrt(F.col("r2").cast("double")))
-                                                         .alias("w")))
-    width = float(width_row.get("w") or 0.0) + 1.0
-    far = F.lit(float("inf"))
-    # A query whose own item has fewer than k rows may need any item.
-    q = q.withColumn("_reach", F.when(F.col("n") >= k, F.sqrt(F.col("r2").cast("double"))).otherwise(far))
-    span = scalar_row(items.agg(F.min("item_key").alias("lo"), F.max("item_key").alias("hi")))
-    if q.where(F.col("_reach") == far).limit(1).count() > 0:
-        width = max(width, float((span.get("hi") or 0) - (span.get("lo") or 0)) + 1.0)
-    bucket = lambda c: F.floor(F.col(c).cast("double") / F.lit(width)).cast("bigint")
-    qb = q.withColumn("_b", F.explode(F.array(bucket("q_key") - 1, bucket("q_key"), bucket("q_key") + 1)))
-    ib = items.withColumn("_b", bucket("item_key"))
-    near = (qb.join(ib, [*g, "_b"]).where(
-        F.abs(F.col("item_key").cast("double") - F.col("q_key").cast("double")) <= F.col("_reach"))
-            .select("qid", *g, "q_user", "q_key", "item_key").distinct())
-    cand = _candidates(users, rows, near, k, g).withColumn("d2", _sq_dist())
-    return top_k_within(cand, ["qid"], order, k, "nbr").select(
-        "qid", "nbr", "user_id", "item_key", "rating", "d2")
-
-
-def predict(train: DataFrame, queries: DataFrame, k: int, group: str | None = None) -> DataFrame:
-    """qid, predicted: mean rating of the k nearest training rows."""
-    nb = nearest(train, queries, k, group)
-    return nb.groupBy("qid").agg(F.avg("rating").alias("predicted"))
+    rows = train.where("user_id is not null and item_key is not null").select(
+        F.col("user_id").cast("bigint"), F.col("item_key").cast("bigint"), F.col("rating").cast("int"),
+        (F.col(fold).cast("int") if fold else F.lit(-1)).alias("fold"))
+    rows, plane = _dealt(rows, k)
+    asked = queries.where("q_user is not null and q_key is not null").withColumn("q_fold", F.col(fold).cast("int") if fold else F.lit(-2))
+    asked = _boxed(asked, plane, "q_user", "q_key")
+
+    def own_box(asked: pa.Table, held: pa.Table) -> pa.Table:
+        near, last = _nearest_held(asked, held, k, np.full(len(asked), np.inf))
+        points = np.stack([asked[c].to_numpy() for c in ("q_user", "q_key")], axis=1).astype(float)
+        to, within = plane.others(points, asked["box"][0].as_py() if len(asked) else -1, k, last)
+        return (asked.append_column("near", near).append_column("others", pa.array(to, pa.list_(pa.int64())))
+                .append_column("within", pa.array(within)))
+
+    def other_box(asked: pa.Table, held: pa.Table) -> pa.Table:
+        near, _ = _nearest_held(asked, held, k, asked["within"].to_numpy())
+        return asked.select(["qid"]).append_column("more", near)
+
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in asked.schema)
+    path = new_folder(train.sparkSession, "nearest")
+    (asked.groupBy("box").cogroup(rows.groupBy("box"))
+     .applyInArrow(own_box, f"{columns}, {_NEAR}, others array<bigint>, within double").write.parquet(path))
+    first = train.sparkSession.read.parquet(path)
+    sent = first.where("size(others) > 0").select(F.col("qid").cast("bigint"), "q_user", "q_key", "q_fold", "within", F.explode("others").alias("box"))
+    more = (sent.groupBy("box").cogroup(rows.groupBy("box")).applyInArrow(other_box, f"qid bigint, {_NEAR.replace('near', 'more', 1)}")
+            .where("size(more) > 0").groupBy("qid").agg(F.flatten(F.collect_list("more")).alias("more")))
+    # Fields of ``near`` stand in the order in which neighbors are sorted.
+    merged = (first.where("size(others) > 0").join(more, "qid", "left")
+              .withColumn("near", F.when(F.col("more").isNull(), F.col("near")).otherwise(
+                  F.slice(F.sort_array(F.concat("near", "more")), 1, k))))
+    found = [*queries.columns, "near"]
+    return first.where("size(others) = 0").select(*found).unionByName(merged.select(*found)).where("size(near) > 0")
+
+
+def predict(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``queries`` with ``predicted``: the mean rating of the k nearest training rows."""
+    total = F.aggregate("near", F.lit(0).cast("bigint"), lambda s, r: s + r["rating"])
+    return nearest_lists(train, queries, k).withColumn("predicted", total / F.size("near")).drop("near")

@@ -469,8 +469,7 @@ def knn_regression(spark: SparkSession, data_dir: str, k: int = 5, seed: int = S
     train = split.where(F.col("part") == "train")
     q = materialized(spark, data_dir, f"knn_test_queries_{seed}",
                      lambda: _queries(split.where(F.col("part") == "test")))
-    pred = knn.predict(train, q, k)
-    return q.join(pred, "qid").select("user_id", "item_id", "rating", "predicted")
+    return knn.predict(train, q, k).select("user_id", "item_id", "rating", "predicted")
 
 
 def regression_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
@@ -481,10 +480,9 @@ def regression_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     for part in ("train", "test"):
         q = materialized(spark, data_dir, f"knn_{part}_queries_{seed}",
                          lambda p=part: _queries(split.where(F.col("part") == p)))
-        s = q.join(knn.predict(train, q, k), "qid")
-        e = s.agg(F.count(F.lit(1)).cast("bigint").alias("n"),
-                  F.avg((F.col("predicted") - F.col("rating")) ** 2).alias("mse"),
-                  F.var_pop("rating").alias("_v"))
+        e = knn.predict(train, q, k).agg(
+            F.count(F.lit(1)).cast("bigint").alias("n"),
+            F.avg((F.col("predicted") - F.col("rating")) ** 2).alias("mse"), F.var_pop("rating").alias("_v"))
         e = e.select(F.lit(part).alias("part"), "n", "mse",
                      F.when(F.col("_v") > 0, F.lit(1.0) - F.col("mse") / F.col("_v")).alias("r2"))
         out = e if out is None else out.unionByName(e)
@@ -493,27 +491,24 @@ def regression_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int
 
 def knn_grid_search(spark: SparkSession, data_dir: str, k_min: int = 5, k_max: int = 29,
                     n_folds: int = 5, seed: int = SEED) -> DataFrame:
-    """Mean 5-fold R^2 for every k; the k_max nearest are found once per fold and
+    """Mean 5-fold R^2 for every k; the k_max nearest of each row are found once and
     every smaller k reads a prefix of them."""
     from pyspark.sql.window import Window
     from readerlens.operators import knn
     train = _split_keyed(spark, data_dir, seed).where(F.col("part") == "train").drop("part")
     folds = materialized(spark, data_dir, f"knn_folds_{seed}",
                          lambda: evaluation.kfold(train, MODEL_COLS, n_folds, seed))
-    # Each row trains every fold but its own: one copy per other fold, all
-    # folds searched in one pass.
-    others = F.array_remove(F.sequence(F.lit(0), F.lit(n_folds - 1)), F.col("fold"))
-    train_all = folds.withColumn("grp", F.explode(others))
     q = folds.withColumn("qid", F.monotonically_increasing_id()).select(
-        "qid", "fold", "rating", F.col("fold").alias("grp"), F.col("user_id").alias("q_user"),
-        F.col("item_key").alias("q_key"))
-    nb = knn.nearest(train_all, q, k_max, group="grp")
-    w = Window.partitionBy("qid").orderBy("nbr").rowsBetween(Window.unboundedPreceding, 0)
-    run = nb.withColumn("pred", F.avg("rating").over(w)).where(F.col("nbr") >= k_min)
-    s = run.join(q.select("qid", "fold", F.col("rating").alias("truth")), "qid")
+        "qid", "fold", "rating", F.col("user_id").alias("q_user"), F.col("item_key").alias("q_key"))
+    near = knn.nearest_lists(folds, q, k_max, fold="fold").where(F.size("near") >= k_min)
+
+    def squared_error(k):
+        total = F.aggregate(F.slice("near", 1, k), F.lit(0).cast("bigint"), lambda s, r: s + r["rating"])
+        return F.struct(k.alias("k"), ((total / k - F.col("rating")) ** 2).alias("error"))
+
+    s = near.select("fold", F.inline(F.transform(F.sequence(F.lit(k_min), F.size("near")), squared_error)))
     var = folds.groupBy("fold").agg(F.var_pop("rating").alias("v"))
-    per_fold = (s.groupBy("fold", F.col("nbr").alias("k"))
-                .agg(F.avg((F.col("pred") - F.col("truth")) ** 2).alias("mse"))
+    per_fold = (s.groupBy("fold", "k").agg(F.avg("error").alias("mse"))
                 .join(var, "fold")
                 .select("k", "fold", (F.lit(1.0) - F.try_divide(F.col("mse"), F.col("v"))).alias("r2")))
     g = per_fold.groupBy("k").agg(F.avg("r2").alias("mean_r2"))

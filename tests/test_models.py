@@ -1,3 +1,4 @@
+import random
 import subprocess
 import sys
 import tempfile
@@ -122,6 +123,23 @@ def test_knn_grid_search_matches_brute_force(spark):
     assert_same_rows(jobs.knn_grid_search(spark, d), duck(d), jobs.KNN_GRID_SQL)
 
 
+def test_nearest_rows_are_exact(spark, monkeypatch):
+    """One reader's id is far from all others, and squared distances exceed 64 bits."""
+    from readerlens.operators import knn
+    monkeypatch.setattr(knn, "BOX_ROWS", 50)
+    draw = random.Random(3)
+    rows = [(draw.choice([draw.randrange(4000), 999_999_937]), draw.randrange(500) * 20_000_003, draw.randrange(1, 11), i % 3)
+            for i in range(1500)]
+    train = spark.createDataFrame(rows, "user_id bigint, item_key bigint, rating int, fold int")
+    queries = train.selectExpr("row_number() over (order by user_id, item_key, rating, fold) as qid", "user_id as q_user",
+                               "item_key as q_key", "fold")
+    found = knn.nearest_lists(train, queries, 4, fold="fold").collect()
+    assert len(found) == len(rows)
+    for q in found:
+        nearest = sorted(((u - q["q_user"]) ** 2 + (i - q["q_key"]) ** 2, u, i, r) for u, i, r, f in rows if f != q["fold"])[:4]
+        assert [(n["high"] * 2 ** 62 + n["low"], n["user_id"], n["item_key"], n["rating"]) for n in q["near"]] == nearest
+
+
 def test_knn_grid_search_shape(spark):
     g = jobs.knn_grid_search(spark, sf_dir("sf0.01")).orderBy("rank").collect()
     assert [r["rank"] for r in g] == list(range(1, 26))
