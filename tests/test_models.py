@@ -201,3 +201,15 @@ def test_neighbor_scores_shuffle_no_similarities(spark, capsys, predict):
     near.explain()
     assert "Join" not in capsys.readouterr().out
     assert getattr(scoring, predict)(cells, pairs).first()["estimate"] == pytest.approx(7.0)
+
+
+def test_wanted_pairs_collect_raters_from_few_blocks(spark):
+    """Each block returns its own nearest raters of a pair, so blocks must not multiply with the readers."""
+    from readerlens.operators import similarity
+    cells = spark.range(30_000).selectExpr("id as user_id", "cast(id % 3000 as string) as item_id", "1D + id % 7 as rating")
+    pairs = spark.range(40).selectExpr("id as pair_id", "id as user_id", "cast(id as string) as item_id")
+    met = similarity._meetings(cells.withColumnRenamed("rating", "v"), pairs, pairs)
+    assert met.select("b").distinct().count() == 1
+    whole, cut = (similarity.nearest_raters(cells, pairs, similarity.msd_measure, 3, searched_cells=n) for n in (100_000, 4_000))
+    assert whole.count() == 120
+    assert whole.exceptAll(cut).count() == 0
